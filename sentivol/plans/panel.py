@@ -19,14 +19,15 @@ from sentivol.sources.tables import read_table, require_columns
 PANEL_KEYS = ["asset_id"]
 # Rows of one asset and date are ordered by realized_vol then price (nulls first);
 # the remaining columns only make the order total.
-PANEL_ORDER: list[Column] = [
-    F.col("date").asc(),
-    F.col("realized_vol").asc_nulls_first(),
-    F.col("price").asc_nulls_first(),
-    F.col("vader_score").asc_nulls_first(),
-    F.col("post_count").asc_nulls_first(),
-    F.col("news_sentiment").asc_nulls_first(),
-]
+def panel_order() -> list[Column]:
+    return [
+        F.col("date").asc(),
+        F.col("realized_vol").asc_nulls_first(),
+        F.col("price").asc_nulls_first(),
+        F.col("vader_score").asc_nulls_first(),
+        F.col("post_count").asc_nulls_first(),
+        F.col("news_sentiment").asc_nulls_first(),
+    ]
 LAGS = (1, 3, 7)
 LAGGED_SOURCES = ("realized_vol", "vader_score")
 FEATURES = [f"{c}_lag{k}" for c in LAGGED_SOURCES for k in LAGS]
@@ -103,22 +104,28 @@ def sentiment_volatility_features(spark: SparkSession, source_dir: str) -> DataF
 
 # ---------------------------------------------------------------- design and validation
 
-def design_frame(panel: DataFrame, lags=LAGS, sources=LAGGED_SOURCES) -> DataFrame:
+def design_frame(panel: DataFrame, lags=LAGS, sources=LAGGED_SOURCES,
+                 keep_seq: bool = False, log_target: bool = True) -> DataFrame:
     """Log target and its and sentiment's lags per asset; incomplete rows dropped after lagging.
 
     Lag columns of the target carry the target's name, ``realized_vol_lag1`` etc.,
-    and hold the lagged log target.
+    and hold the lagged (log) target.  ``keep_seq`` keeps ``seq``, the row's
+    place in the asset's ordered series, so later steps can order rows that
+    share a date exactly as here.
     """
-    logged = panel.withColumn("y", F.log1p("realized_vol"))
+    target = F.log1p("realized_vol") if log_target else F.col("realized_vol")
+    logged = panel.withColumn("y", target)
     renamed = {"realized_vol": "y"}
-    w = series.series_window(PANEL_KEYS, PANEL_ORDER)
+    w = series.series_window(PANEL_KEYS, panel_order())
     lagged = logged.withColumns({
-        f"{c}_lag{k}": F.lag(renamed.get(c, c), k).over(w) for c in sources for k in lags})
+        **{f"{c}_lag{k}": F.lag(renamed.get(c, c), k).over(w) for c in sources for k in lags},
+        "seq": F.row_number().over(w)})
     features = [f"{c}_lag{k}" for c in sources for k in lags]
     complete = F.col("y").isNotNull()
     for f in features:
         complete = complete & F.col(f).isNotNull()
-    return lagged.filter(complete).select("asset_id", "date", "y", *features)
+    cols = ["asset_id", "date", "y", *features] + (["seq"] if keep_seq else [])
+    return lagged.filter(complete).select(*cols)
 
 
 def design_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +134,7 @@ def design_matrix(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def positioned_panel(panel: DataFrame) -> DataFrame:
-    return series.add_positions(panel, PANEL_KEYS, PANEL_ORDER)
+    return series.add_positions(panel, PANEL_KEYS, panel_order())
 
 
 def chronological_split(spark: SparkSession, source_dir: str, train: float = 0.8) -> DataFrame:
@@ -154,7 +161,7 @@ def rolling_windows(spark: SparkSession, source_dir: str, size: int = 50) -> Dat
 def persistence_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Error of 'tomorrow equals today' per asset and pooled: the baseline to beat."""
     panel = load_panel(spark, source_dir).filter(F.col("realized_vol").isNotNull())
-    w = series.series_window(PANEL_KEYS, PANEL_ORDER)
+    w = series.series_window(PANEL_KEYS, panel_order())
     fc = panel.withColumn("forecast", F.lag("realized_vol").over(w)).filter(
         F.col("forecast").isNotNull())
     return metrics.regression_metrics(fc, "realized_vol", "forecast", PANEL_KEYS)
@@ -163,7 +170,7 @@ def persistence_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def log_mean_baseline_metrics(spark: SparkSession, source_dir: str, span: int = 3) -> DataFrame:
     """Error of exp(mean of the last three log1p volatilities) - 1, per asset and pooled."""
     panel = load_panel(spark, source_dir).filter(F.col("realized_vol").isNotNull())
-    w = series.series_window(PANEL_KEYS, PANEL_ORDER).rowsBetween(-span, -1)
+    w = series.series_window(PANEL_KEYS, panel_order()).rowsBetween(-span, -1)
     logged = F.log1p("realized_vol")
     fc = panel.withColumns({"_m": F.avg(logged).over(w), "_c": F.count(logged).over(w)})
     fc = fc.filter(F.col("_c") == span).withColumn("forecast", F.expm1("_m"))
@@ -173,7 +180,7 @@ def log_mean_baseline_metrics(spark: SparkSession, source_dir: str, span: int =
 def sentiment_volatility_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of each day's volatility with the previous day's sentiment, per asset."""
     panel = load_panel(spark, source_dir)
-    w = series.series_window(PANEL_KEYS, PANEL_ORDER)
+    w = series.series_window(PANEL_KEYS, panel_order())
     lagged = panel.withColumns({"vader_lag1": F.lag("vader_score").over(w),
                                 "news_lag1": F.lag("news_sentiment").over(w)})
 
