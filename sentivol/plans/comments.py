@@ -28,15 +28,24 @@ def _lowest_null(c: Column) -> Column:
     return F.struct(c.isNull().alias("n"), F.bitwise_not(c).alias("v"))
 
 
+def epoch_rows(epoch: DataFrame) -> DataFrame:
+    """First-dump rows in the common layout (works on batch and streaming frames)."""
+    return epoch.select("comment_id", "forum",
+                        epoch_to_timestamp(F.col("created_utc")).alias("datetime"),
+                        "body", "score", F.lit(EPOCH).alias("src"))
+
+
+def dated_rows(dated: DataFrame) -> DataFrame:
+    """Second-dump rows in the common layout (works on batch and streaming frames)."""
+    return dated.select("comment_id", "forum",
+                        parse_utc_datetime(F.col("datetime")).alias("datetime"),
+                        "body", "score", F.lit(DATED).alias("src"))
+
+
 def dump_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both dumps in one layout with a parsed UTC ``datetime`` and the dump they came from."""
-    epoch = read_table(spark, source_dir, "comments_epoch").select(
-        "comment_id", "forum", epoch_to_timestamp(F.col("created_utc")).alias("datetime"),
-        "body", "score", F.lit(EPOCH).alias("src"))
-    dated = read_table(spark, source_dir, "comments_dated").select(
-        "comment_id", "forum", parse_utc_datetime(F.col("datetime")).alias("datetime"),
-        "body", "score", F.lit(DATED).alias("src"))
-    return epoch.unionByName(dated)
+    return epoch_rows(read_table(spark, source_dir, "comments_epoch")).unionByName(
+        dated_rows(read_table(spark, source_dir, "comments_dated")))
 
 
 def merge_dumps(rows: DataFrame) -> DataFrame:

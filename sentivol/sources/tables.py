@@ -36,3 +36,28 @@ def require_columns(df: DataFrame, required: dict[str, str]) -> None:
     wrong = {c: types[c] for c, t in required.items() if types[c] != t}
     if wrong:
         raise TypeError(f"columns with unexpected types: {wrong}; expected {required}")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, source_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one raw table as a stream of Parquet files with its declared schema.
+
+    A table stored as a folder is streamed file by file; a table stored as
+    a single file is picked out of its folder by name.
+    """
+    runtime.prepare(spark)
+    reader = spark.readStream.schema(RAW_TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    path = table_path(source_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
