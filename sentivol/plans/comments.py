@@ -197,9 +197,13 @@ def daily_social_sentiment(spark: SparkSession, source_dir: str,
 
 def comments_by_id(rows: DataFrame, payload_cols: tuple[str, ...] = ("forum", "datetime", "score",
                                                                   "body")) -> DataFrame:
-    """One row per comment_id: the first dump's if present, then largest score, then earliest time."""
+    """One row per comment_id: the first dump's if present, then largest score, then earliest time.
+
+    Remaining ties go to the smallest body, so the survivor is always the same row.
+    """
     order = F.struct(F.col("src"), _lowest_null(F.col("score")),
-                     F.col("datetime").isNull().alias("tn"), F.col("datetime"))
+                     F.col("datetime").isNull().alias("tn"), F.col("datetime"),
+                     F.col("body").isNull().alias("bn"), F.col("body"))
     payload = F.struct(*payload_cols)
     best = rows.groupBy("comment_id").agg(F.min_by(payload, order).alias("c"))
     return best.select("comment_id", "c.*")
