@@ -39,8 +39,9 @@ def softmax(logits: Column) -> Column:
 
 
 def class_probability(labels: Column, probs: Column, name: str) -> Column:
-    """Probability of class ``name``: the element at that label's position."""
-    return F.element_at(probs, F.array_position(labels, F.lit(name)).cast("int"))
+    """Probability of class ``name``: the element at that label's position; null if absent."""
+    pos = F.array_position(labels, F.lit(name)).cast("int")
+    return F.when(pos > 0, F.element_at(probs, pos))
 
 
 def polarity(positive: Column, negative: Column) -> Column:

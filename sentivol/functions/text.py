@@ -135,8 +135,12 @@ def clean_article(c: Column) -> Column:
 
 
 def keep_last_words(c: Column, max_words: int = 400) -> Column:
-    """Keep only the last ``max_words`` space-separated words of single-spaced text."""
-    words = F.split(c, " ")
+    """Keep only the last ``max_words`` words; text within the budget is returned untouched.
+
+    Words are runs of non-white-space characters; kept words are joined with
+    single spaces.
+    """
+    words = F.split(F.trim(F.regexp_replace(c, f"[{SPACE}]+", " ")), " ")
     return F.when(F.size(words) > max_words,
                   F.array_join(F.slice(words, -max_words, max_words), " ")).otherwise(c)
 
