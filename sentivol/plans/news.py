@@ -193,9 +193,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Unquoted empty fields (written nulls) are read as this token and then turned into null,
+# so a quoted empty field stays the empty string.
+_READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV written by ``write_csv`` with a declared schema."""
-    read_options = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="")
+    """Read header CSV written by ``write_csv`` with a declared schema; nulls and '' stay apart."""
+    read_options = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="", nullValue=_READ_NULL_TOKEN)
     return spark.read.schema(schema).options(**read_options).csv(path)
 
 
