@@ -36,9 +36,13 @@ PANEL_REQUIRED = {"asset_id": "bigint", "date": "date", "realized_vol": "double"
 
 
 def panel_rows(panel: DataFrame) -> DataFrame:
-    """The landed daily panel with rows repeated whole counted once."""
+    """The landed daily panel with rows repeated whole counted once.
+
+    Hash-partitioned by asset first: the de-duplication and every later
+    per-asset window then share that one shuffle.
+    """
     require_columns(panel, PANEL_REQUIRED)
-    return panel.dropDuplicates()
+    return panel.repartition(*PANEL_KEYS).dropDuplicates()
 
 
 def load_panel(spark: SparkSession, source_dir: str) -> DataFrame:
