@@ -190,7 +190,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header CSV, UTF-8 without byte-order mark, quotes doubled, nulls and '' kept distinct."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 # Unquoted empty fields (written nulls) are read as this token and then turned into null,

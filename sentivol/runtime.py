@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 import zipfile
 
@@ -56,11 +57,30 @@ def work_root(spark: SparkSession) -> str:
     return configured
 
 
+def _run_tag() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Folder for one written table: ``output_dir/name`` or a fresh folder in the work root."""
+    """A fresh folder for one written table: ``output_dir/name/run-<time>-<id>``.
+
+    Every run writes into a new folder, so earlier results are never
+    overwritten; without ``output_dir`` the folder is made in the work root.
+    """
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{name}/run-{_run_tag()}"
+    return f"{work_root(spark)}/tables/{name}-{_run_tag()}"
+
+
+def state_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """A folder that lasts across runs (stream checkpoints, logs, resumable results).
+
+    Jobs only add to it (appends, new versions), so a rerun with the same
+    ``output_dir`` resumes where the last run stopped.
+    """
     if output_dir:
         return f"{output_dir.rstrip('/')}/{name}"
-    return f"{work_root(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{work_root(spark)}/state/{name}-{_run_tag()}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -72,12 +92,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def write_and_read(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = (),
                    max_records: int | None = None, compression: str | None = None,
                    sort_within: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from ``path``."""
+    """Write ``df`` as Parquet to a new folder and return the table read back from it."""
     spark = df.sparkSession
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records:

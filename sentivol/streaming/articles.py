@@ -27,7 +27,7 @@ def streaming_article_scores_upsert(spark: SparkSession, source_dir: str,
     state keeps, per article, the valid row with the latest (scored_at,
     score_id), so an older row arriving late cannot replace a newer one.
     """
-    root = runtime.output_path(spark, "streaming_article_scores", output_dir)
+    root = runtime.state_path(spark, "streaming_article_scores", output_dir)
     logits = stream_table(spark, source_dir, "text_logits", max_files_per_trigger)
     rows = logits.filter((F.col("doc_kind") == ARTICLE_KIND) & (F.col("model") == TONE_MODEL))
     rows = rows.withColumn("valid", valid_logits(F.col("labels"), F.col("logits"), TONE_LABELS))

@@ -8,6 +8,8 @@ page id, exactly as in the batch price history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,7 @@ def streaming_price_ingest(spark: SparkSession, source_dir: str, output_dir: str
     ``output_dir`` restarts from the checkpoints and never loses or doubles
     a bar.  Returns the bars table after the run.
     """
-    root = runtime.output_path(spark, "streaming_price_ingest", output_dir)
+    root = runtime.state_path(spark, "streaming_price_ingest", output_dir)
     parsed = pp.parse_pages(stream_table(spark, source_dir, "price_pages", max_files_per_trigger))
     quarantine = upsert.append_stream(pp.quarantined_pages(parsed), f"{root}/quarantine",
                                       f"{root}/_checkpoints/quarantine")
@@ -48,7 +50,7 @@ def streaming_price_ingest(spark: SparkSession, source_dir: str, output_dir: str
 
 # ---------------------------------------------------------------- scheduled refresh
 
-CURSOR_SCHEMA = "version long, fetched_at timestamp"
+CURSOR_SCHEMA = "version long, fetched_at timestamp, state string"
 
 
 def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
@@ -62,40 +64,48 @@ def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
     return pp.latest_bar_per_day(candidates)
 
 
-def _latest_cursor(spark: SparkSession, root: str):
+def latest_cursor(spark: SparkSession, root: str):
+    """The newest committed cursor row (version, fetched_at, state folder), or None."""
     try:
         rows = (spark.read.schema(CURSOR_SCHEMA).json(f"{root}/cursor")
-                .orderBy(F.col("version").desc()).limit(1).collect())
+                .orderBy(F.col("version").desc(), F.col("state")).limit(1).collect())
     except Exception:
         return None
     return rows[0] if rows else None
 
 
+def current_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The bars state table of the newest committed version, or None before the first refresh."""
+    cursor = latest_cursor(spark, root)
+    if cursor is None:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(cursor["state"])
+
+
 def refresh_once(spark: SparkSession, pages: DataFrame, root: str, upto=None) -> int:
     """One scheduled refresh: merge pages fetched after the cursor (up to ``upto``).
 
-    The new table version is written first; the cursor advances only after
-    that write succeeded, so a failed run is simply repeated.
+    The merged table is written to a new version folder first; the cursor
+    naming it is written only after that write succeeded, so a failed run
+    leaves the last committed version in force and is simply repeated.
     Returns the version now current.
     """
-    cursor = _latest_cursor(spark, root)
+    cursor = latest_cursor(spark, root)
     version = 0 if cursor is None else int(cursor["version"])
-    state = None
+    state = current_state(spark, root)
     batch = pages
-    if cursor is not None:
-        state = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/v={version}")
-        if cursor["fetched_at"] is not None:
-            batch = batch.filter(F.col("fetched_at") > F.lit(cursor["fetched_at"]))
+    if cursor is not None and cursor["fetched_at"] is not None:
+        batch = batch.filter(F.col("fetched_at") > F.lit(cursor["fetched_at"]))
     if upto is not None:
         batch = batch.filter(F.col("fetched_at") <= F.lit(upto))
     new_cursor = batch.agg(F.max("fetched_at")).collect()[0][0]
     if new_cursor is None:
         return version
-    merged = merge_bars(state, batch)
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/state/v={nxt}")
-    (spark.createDataFrame([(nxt, new_cursor)], CURSOR_SCHEMA)
-     .write.mode("overwrite").json(f"{root}/cursor/v={nxt}"))
+    folder = f"{root}/state/v={nxt}-{uuid.uuid4().hex[:8]}"
+    merge_bars(state, batch).write.mode("errorifexists").parquet(folder)
+    (spark.createDataFrame([(nxt, new_cursor, folder)], CURSOR_SCHEMA)
+     .write.mode("errorifexists").json(f"{root}/cursor/v={nxt}-{uuid.uuid4().hex[:8]}"))
     return nxt
 
 
@@ -107,7 +117,7 @@ def incremental_price_refresh(spark: SparkSession, source_dir: str, output_dir:
     Spark, a handful of scalars), each refresh merges the pages after the
     cursor, and a final repeat of the last refresh shows it changes nothing.
     """
-    root = runtime.output_path(spark, "incremental_price_refresh", output_dir)
+    root = runtime.state_path(spark, "incremental_price_refresh", output_dir)
     pages = read_table(spark, source_dir, "price_pages")
     probs = [i / runs for i in range(1, runs)]
     cuts = []
@@ -117,9 +127,9 @@ def incremental_price_refresh(spark: SparkSession, source_dir: str, output_dir:
         cuts = [] if row["q"] is None else sorted(set(row["q"]))
     for cut in cuts:
         refresh_once(spark, pages, root, upto=F.timestamp_micros(F.lit(cut)))
-    version = refresh_once(spark, pages, root)
-    version = refresh_once(spark, pages, root)
-    if version == 0:
-        return spark.createDataFrame([], STATE_SCHEMA).select(*pp.bars_only(
-            spark.createDataFrame([], STATE_SCHEMA)).columns)
-    return pp.bars_only(spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/v={version}"))
+    refresh_once(spark, pages, root)
+    refresh_once(spark, pages, root)
+    state = current_state(spark, root)
+    if state is None:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    return pp.bars_only(state)

@@ -35,7 +35,9 @@ def test_csv_round_trip_keeps_nulls_empties_quotes_and_lines(spark, out_dir):
 
 def test_chunked_export_bounds_file_sizes(spark, sf_tiny, out_dir):
     out = comments.comment_chunk_export(spark, sf_tiny, out_dir, rows_per_file=50)
-    path = os.path.join(out_dir, "comment_chunks")
+    runs = os.listdir(os.path.join(out_dir, "comment_chunks"))
+    assert len(runs) == 1 and runs[0].startswith("run-")
+    path = os.path.join(out_dir, "comment_chunks", runs[0])
     sizes = [pq.ParquetFile(os.path.join(path, f)).metadata.num_rows
              for f in os.listdir(path) if f.endswith(".parquet")]
     assert sizes and max(sizes) <= 50 and min(sizes) > 0
@@ -118,6 +120,8 @@ def test_incremental_refresh_is_idempotent_and_order_free(spark, out_dir):
     stream_prices.refresh_once(spark, pages, root, upto=F.lit(dt.datetime(2022, 1, 2, 12)))
     version = stream_prices.refresh_once(spark, pages, root)
     assert stream_prices.refresh_once(spark, pages, root) == version
-    state = spark.read.parquet(os.path.join(root, "state", f"v={version}"))
+    assert version == 2
+    state = stream_prices.current_state(spark, root)
     assert {(r["date"], r["close"]) for r in state.collect()} == _expected_bars()
+    assert len(os.listdir(os.path.join(root, "state"))) == 2
     assert upsert.BATCH == "batch_id"
