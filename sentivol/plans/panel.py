@@ -181,22 +181,55 @@ def log_mean_baseline_metrics(spark: SparkSession, source_dir: str, span: int =
     return metrics.regression_metrics(fc, "realized_vol", "forecast", PANEL_KEYS)
 
 
+def guarded_corr(y: str, x: str, name: str) -> list[Column]:
+    """``n_<name>``, the rows where both are non-null, and their Pearson correlation.
+
+    The correlation is null with fewer than two such rows or a constant side.
+    """
+    both = F.col(y).isNotNull() & F.col(x).isNotNull()
+    yv, xv = F.when(both, F.col(y)), F.when(both, F.col(x))
+    n = F.count_if(both)
+    ok = (n >= 2) & (F.var_pop(yv) > 0) & (F.var_pop(xv) > 0)
+    return [n.alias(f"n_{name}"), F.when(ok, F.corr(yv, xv)).alias(f"corr_{name}")]
+
+
 def sentiment_volatility_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of each day's volatility with the previous day's sentiment, per asset."""
     panel = load_panel(spark, source_dir)
     w = series.series_window(PANEL_KEYS, panel_order())
     lagged = panel.withColumns({"vader_lag1": F.lag("vader_score").over(w),
                                 "news_lag1": F.lag("news_sentiment").over(w)})
+    return lagged.groupBy("asset_id").agg(*guarded_corr("realized_vol", "vader_lag1", "vader"),
+                                          *guarded_corr("realized_vol", "news_lag1", "news"))
+
 
-    def corr_cols(x: str, name: str) -> list[Column]:
-        both = F.col("realized_vol").isNotNull() & F.col(x).isNotNull()
-        yv, xv = F.when(both, F.col("realized_vol")), F.when(both, F.col(x))
-        n = F.count_if(both)
-        ok = (n >= 2) & (F.var_pop(yv) > 0) & (F.var_pop(xv) > 0)
-        return [n.alias(f"n_{name}"), F.when(ok, F.corr(yv, xv)).alias(f"corr_{name}")]
+# Sentiment columns of the panel profiled against volatility, by the name of their source.
+SENTIMENT_SOURCES = {"comments": "vader_score", "news": "news_sentiment"}
+MAX_LEAD_LAG = 7
 
-    return lagged.groupBy("asset_id").agg(*corr_cols("vader_lag1", "vader"),
-                                          *corr_cols("news_lag1", "news"))
+
+def lead_lag_profile_frame(panel: DataFrame, max_lag: int = MAX_LEAD_LAG) -> DataFrame:
+    """Per asset, source and lag ``k``: correlation of volatility with sentiment ``k`` rows earlier.
+
+    The panel has one row per day, so ``k`` rows are ``k`` days when no day is
+    missing; rows of one date are ordered as in the design matrix.  All lags
+    come from one sorted window pass, and the per-asset aggregation reuses the
+    panel's partitioning by asset, so the job shuffles the panel once.
+    """
+    w = series.series_window(PANEL_KEYS, panel_order())
+    shifted = {f"_{src}_{k}": (F.lag(col, k).over(w) if k else F.col(col))
+               for src, col in SENTIMENT_SOURCES.items() for k in range(max_lag + 1)}
+    aggs = [c for name in shifted for c in guarded_corr("realized_vol", name, name)]
+    wide = panel.withColumns(shifted).groupBy("asset_id").agg(*aggs)
+    cells = [F.struct(F.lit(src).alias("source"), F.lit(k).alias("lag"),
+                      F.col(f"n__{src}_{k}").alias("n"), F.col(f"corr__{src}_{k}").alias("correlation"))
+             for src in SENTIMENT_SOURCES for k in range(max_lag + 1)]
+    return wide.select("asset_id", F.explode(F.array(*cells)).alias("c")).select("asset_id", "c.*")
+
+
+def sentiment_lead_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far comment and news sentiment lead volatility: correlations at lags 0 to 7, per asset."""
+    return lead_lag_profile_frame(load_panel(spark, source_dir))
 
 
 def daily_panel_validation(spark: SparkSession, source_dir: str) -> DataFrame:

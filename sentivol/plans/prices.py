@@ -229,6 +229,42 @@ def bar_volatility(spark: SparkSession, source_dir: str, output_dir: str | None
                                   sort_within=("asset_id", "date"))
 
 
+# Trailing spans, in return rows, of the rolling realized volatility.
+ROLLING_SPANS = (7, 30)
+
+
+def rolling_realized_volatility_frame(bars: DataFrame, spans=ROLLING_SPANS) -> DataFrame:
+    """Sample standard deviation of log returns over each asset's trailing ``k`` return rows.
+
+    A value appears only once the frame is full (``k`` returns); earlier rows
+    get null.  All spans share one window ordering, so Spark computes them in
+    one sorted pass per asset, on the partitioning the return lag already made.
+    """
+    returns = log_returns_frame(bars, ["asset_id"], ["date"])
+    w = series.series_window(["asset_id"], ["date"])
+    vol_cols = {}
+    for k in spans:
+        frame = w.rowsBetween(-(k - 1), 0)
+        vol_cols[f"realized_vol_{k}d"] = F.when(
+            F.count("log_return").over(frame) == k, F.stddev_samp("log_return").over(frame))
+    return returns.withColumns(vol_cols).select(
+        "asset_id", "symbol", "date", "log_return", *vol_cols)
+
+
+def rolling_realized_volatility(spark: SparkSession, source_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """Per asset and day, realized volatility over the trailing 7 and 30 daily log returns.
+
+    A smoother volatility target than the single-day absolute return; read
+    from the API bars and written keyed by asset and date.
+    """
+    bars = price_history_frame(read_table(spark, source_dir, "price_pages"))
+    out = rolling_realized_volatility_frame(bars)
+    return runtime.write_and_read(
+        out, runtime.output_path(spark, "rolling_realized_volatility", output_dir),
+        sort_within=("asset_id", "date"))
+
+
 def vendor_close_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relative difference between each vendor close and the API close of the same symbol and day."""
     vendor = vendor_bars_frame(read_table(spark, source_dir, "quote_exports"))

@@ -162,6 +162,16 @@ BAR_VOLATILITY_SQL = (
     + _BAR_LOG + ") GROUP BY asset_id) USING (asset_id)"
 )
 
+ROLLING_REALIZED_VOLATILITY_SQL = (
+    "SELECT asset_id, symbol, date, log_return, "
+    "CASE WHEN count(log_return) OVER w7 = 7 THEN stddev_samp(log_return) OVER w7 END "
+    "AS realized_vol_7d, "
+    "CASE WHEN count(log_return) OVER w30 = 30 THEN stddev_samp(log_return) OVER w30 END "
+    "AS realized_vol_30d FROM (" + _BAR_LOG + ") WINDOW "
+    "w7 AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), "
+    "w30 AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"
+)
+
 VENDOR_CLOSE_RECONCILIATION_SQL = (
     "SELECT v.export_id, v.symbol, v.date, a.close AS close_api, v.close AS close_vendor, "
     "CASE WHEN a.close <> 0 THEN abs(v.close - a.close) / a.close END AS rel_diff "
@@ -477,6 +487,29 @@ SENTIMENT_VOLATILITY_CORRELATION_SQL = (
     + _PANEL + ") WINDOW o AS (PARTITION BY asset_id ORDER BY position)) GROUP BY asset_id"
 )
 
+
+def _lead_lag_profile(max_lag: int) -> str:
+    sources = {"comments": "vader_score", "news": "news_sentiment"}
+    shifted = ", ".join(f"lag({col}, {k}) OVER o AS {src}_{k}" if k else f"{col} AS {src}_0"
+                        for src, col in sources.items() for k in range(max_lag + 1))
+    lagged = ("SELECT asset_id, realized_vol, " + shifted + " FROM (" + _PANEL
+              + ") WINDOW o AS (PARTITION BY asset_id ORDER BY position)")
+    parts = []
+    for src in sources:
+        for k in range(max_lag + 1):
+            x = f"{src}_{k}"
+            both = f"realized_vol IS NOT NULL AND {x} IS NOT NULL"
+            parts.append(
+                f"SELECT asset_id, '{src}' AS source, {k} AS lag, count(*) FILTER (WHERE {both}) AS n, "
+                f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+                f"AND var_pop(CASE WHEN {x} IS NOT NULL THEN realized_vol END) > 0 "
+                f"AND var_pop(CASE WHEN realized_vol IS NOT NULL THEN {x} END) > 0 "
+                f"THEN corr(realized_vol, {x}) END AS correlation FROM lagged GROUP BY asset_id")
+    return "WITH lagged AS (" + lagged + ") " + " UNION ALL ".join(parts)
+
+
+SENTIMENT_LEAD_LAG_PROFILE_SQL = _lead_lag_profile(7)
+
 DAILY_PANEL_VALIDATION_SQL = (
     "SELECT asset_id, n_rows, n_days, n_rows - n_distinct AS repeated_rows, first_date, last_date, "
     "CAST(date_diff('day', first_date, last_date) + 1 - n_days AS BIGINT) AS missing_days, "
@@ -504,6 +537,7 @@ def reference_queries() -> dict[str, str]:
         "latest_bars": LATEST_BARS_SQL,
         "bar_volatility": BAR_VOLATILITY_SQL,
         "vendor_close_reconciliation": VENDOR_CLOSE_RECONCILIATION_SQL,
+        "rolling_realized_volatility": ROLLING_REALIZED_VOLATILITY_SQL,
         "incremental_price_refresh": PRICE_HISTORY_SQL,
         "streaming_price_ingest": PRICE_HISTORY_SQL,
         "merge_comments": MERGE_COMMENTS_SQL,
@@ -534,4 +568,5 @@ def reference_queries() -> dict[str, str]:
         "log_mean_baseline_metrics": LOG_MEAN_BASELINE_METRICS_SQL,
         "sentiment_volatility_correlation": SENTIMENT_VOLATILITY_CORRELATION_SQL,
         "daily_panel_validation": DAILY_PANEL_VALIDATION_SQL,
+        "sentiment_lead_lag_profile": SENTIMENT_LEAD_LAG_PROFILE_SQL,
     }
