@@ -4,7 +4,7 @@ Every distinct shingle set is sketched once: the minima of many hash
 permutations give band keys that propose candidates, and the two low bits of
 each minimum are packed into bit planes.  Bit counts over the planes,
 corrected for chance agreement, discard most candidates inside the join.  The
-remaining pairs are confirmed on their whole texts.
+remaining pairs are confirmed on their whole shingle sets.
 
 Copies share one shingle set and are collapsed before any pair is formed.
 Inside a band bucket every set is first compared with the bucket's smallest
@@ -31,8 +31,8 @@ from sentivol.sources.tables import table_path
 
 #: Minima per band, and bands.  Sets with a similarity of 0.8 share no band once in a million.
 BAND_ROWS, BANDS = 6, 45
-#: How far the estimate of a pair may lie under the threshold: about five standard deviations.
-ESTIMATE_SLACK = 0.15
+#: How far the estimate of a pair may lie under the threshold: over four standard deviations.
+ESTIMATE_SLACK = 0.13
 _PLANE_LONGS = -(-BAND_ROWS * BANDS // 64)
 
 _PERMUTATIONS = mix(np.arange(1, 2 * BAND_ROWS * BANDS + 1, dtype=np.uint64) << np.uint64(20))
@@ -63,6 +63,10 @@ def bit_planes(low: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +76,7 @@ def _sketches(size: int):
                 shingles = np.unique(shingle_hashes(words, size))
                 low = minima(shingles)
                 counts.append(len(shingles))
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                digests.append(_digest(shingles))
                 keys.append(band_keys(low).view(np.int64) if len(shingles) else np.empty(0, np.int64))
                 planes.append(bit_planes(low).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -91,25 +95,26 @@ def estimated_similarity(planes_a: Column, planes_b: Column) -> Column:
     return 1 - differing / F.lit(BAND_ROWS * BANDS * 0.75)
 
 
-def _shingle_set(text: bytes, size: int) -> set:
-    words = text.lower().split()
-    return set(zip(*(words[k:] for k in range(min(size, len(words))))))
+def _shingle_sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [np.unique(shingle_hashes(word_hashes((text or b"").lower(), NOT_BLANK), size))
+                        for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([_digest(s) for s in shingles], pa.binary()),
+                 pa.array([s.view(np.int64) for s in shingles], pa.list_(pa.int64()))], ["doc_id", "digest", "shingles"])
+    return sets
 
 
-def _confirm(size: int, percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, of_last = None, None
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                if b != last:
-                    last, of_last = b, _shingle_set(b, size)
-                own = _shingle_set(a, size)
-                both = len(own & of_last)
-                linked.append(100 * both >= percent * (len(own) + len(of_last) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
-                pa.array(linked, pa.bool_()))
-    return confirm
+def _linked(percent: int) -> Column:
+    """Whether two sets are similar enough.
+
+    Sizes and bit counts discard most pairs, and the whole sets decide on the others.
+    """
+    sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    estimate = estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= percent / 100 - ESTIMATE_SLACK
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return sizes & estimate & (100 * both >= percent * (F.col("size_a") + F.col("size_b") - both))
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,28 +146,19 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
                .filter("first < last").select("key", "first"))
     members = saved(banded.join(buckets, "key"), "band_members")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
-    signed = saved(nodes.join(involved, "doc_id", "left_semi")
-                   .select(F.col("doc_id").alias("node"), "n_shingles", "planes"), "signatures")
-    own_texts = saved(texts.join(involved, "doc_id", "left_semi"), "candidate_texts")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        with_texts = (pairs.join(own_texts.toDF("a", "text_a"), "a").join(own_texts.toDF("b", "text_b"), "b"))
-        return saved(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(
-            _confirm(shingle_words, percent), "a long, b long"), "links")
-
-    with_first = members.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    close = _close(percent)
-    pairs = (with_first.join(signed.toDF("a", "size_a", "planes_a"), "a")
-             .join(signed.toDF("b", "size_b", "planes_b"), "b").filter(close).select("a", "b").distinct())
-    edges = confirmed(pairs)
-    groups = connected_components(edges)
-    # then the best partner of every document in each other component, and last all that are still apart
-    for best_only in (True, False):
-        apart = saved(_unconnected(members, groups, signed, close, best_only), "open_pairs")
-        if apart.isEmpty():
-            break
-        edges = edges.union(confirmed(apart))
-        groups = connected_components(edges)
+    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
+        _shingle_sets(shingle_words), "doc_id long, digest binary, shingles array<long>").dropDuplicates(["doc_id", "digest"])
+    signed = saved(nodes.join(sets, ["doc_id", "digest"])
+                   .select(F.col("doc_id").alias("node"), "n_shingles", "planes", "shingles"), "signed_sets")
+    side = lambda x: signed.toDF(x, f"size_{x}", f"planes_{x}", f"shingles_{x}")
+
+    with_first = members.filter("node != first").select(F.col("node").alias("a"), "first").distinct()
+    links = saved(with_first.join(side("a"), "a").join(side("b"), (F.col("first") == F.col("b")) & _linked(percent))
+                  .select("a", "b"), "links")
+    groups = connected_components(links)
+    more = saved(_links_between(_areas(members, groups), side, _linked(percent)), "more_links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
 
     of_class = (classes.join(groups, "node", "left")
                 .select("digest", F.coalesce("component", "node").alias("component")))
@@ -172,33 +168,32 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _close(percent: int) -> Column:
-    """Whether the sizes allow a link and the estimate doesn't rule it out."""
-    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-            & (estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= percent / 100 - ESTIMATE_SLACK))
+def _areas(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents that may still have links to other components, by ``area``, with their ``component``.
+
+    Buckets whose first documents are connected form one area, so a pair that shares many buckets meets once.
+    """
+    of_first = groups.select(F.col("node").alias("first"), F.col("component").alias("area"))
+    return saved(members.join(groups, "node", "left").join(of_first, "first", "left").select(
+        F.coalesce("area", "first").alias("area"), "node", F.coalesce("component", "node").alias("component"))
+        .distinct(), "areas")
 
 
-def _unconnected(members: DataFrame, groups: DataFrame, signed: DataFrame, close: Column,
-                 best_only: bool) -> DataFrame:
-    """Pairs that share a bucket, may be similar and lie in different components.
+def _links_between(areas: DataFrame, side, linked: Column) -> DataFrame:
+    """Links between the components of each area.
 
-    Whatever lies in the component of the bucket's first document was compared
-    with it; only the others need partners, among all members of the bucket.
+    Members of the area's largest component meet only those outside it, so a large connected group costs
+    comparisons in proportion to its size.
     """
-    placed = (members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-              .join(groups.select(F.col("node").alias("first"), F.col("component").alias("of_first")), "first", "left")
-              .withColumn("of_first", F.coalesce("of_first", "first")))
-    strays = placed.filter("component != of_first")
-    keys = strays.groupBy("key").agg(F.count("*").alias("n")).select("key")
-    side = lambda rows, x: rows.join(signed, "node").select(
-        "key", F.col("node").alias(x), F.col("component").alias(f"component_{x}"),
-        F.col("n_shingles").alias(f"size_{x}"), F.col("planes").alias(f"planes_{x}"))
-    others = placed.filter("node != first").join(keys, "key", "left_semi")
-    found = side(strays, "a").join(side(others, "b"), "key").filter(F.expr("component_a != component_b") & close)
-    if best_only:
-        estimate = estimated_similarity(F.col("planes_a"), F.col("planes_b"))
-        found = found.groupBy("a", "component_b").agg(F.max_by("b", estimate).alias("b"))
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    largest = (areas.groupBy("area", "component").count().groupBy("area")
+               .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+               .filter("components > 1").select("area", "largest"))
+    open_areas = areas.join(largest, "area")
+    a = (open_areas.filter("component != largest").select("area", F.col("node").alias("a"), F.col("component").alias("component_a"))
+         .join(side("a"), "a"))
+    b = open_areas.select("area", F.col("node").alias("b"), F.col("component").alias("component_b")).join(side("b"), "b")
+    return (a.join(b, (a["area"] == b["area"]) & (F.col("component_a") != F.col("component_b")) & linked)
+            .select("a", "b").distinct())
 
 
 def document_word_pair_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
