@@ -110,7 +110,8 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share:
         .alias("block")))
     first = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("length"))
-    mix = (pieces.join(slots, ["source_id", "block"]).filter(end > first)
+    # the slots come from a table of few rows but are many, so their size must not be guessed from it
+    mix = (pieces.join(slots.hint("merge"), ["source_id", "block"]).filter(end > first)
            .select("shard", "slot_order", "row_id", "row_hash", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")))
     return documents.select("doc_id", "size", "source_size", "target", "row_id"), mix
 

@@ -24,6 +24,8 @@ from sentivol.llm.tables import saved, unused_name
 from sentivol.llm.words import ALPHANUMERIC, mix, span_hashes, word_spans
 from sentivol.sources.tables import table_path
 
+#: Labelled documents that teach: all, or a pseudorandom sample of about so many.
+LABELLED_ROWS = 200_000
 #: A word, or the start of words, counts if it occurs in this share of the toxic documents.  At most
 #: (features of an average document / share) can, so the table of scores has a bound at any corpus size.
 LEAST_SHARE = 0.002
@@ -187,11 +189,15 @@ def learn_word_scores(texts: DataFrame) -> WordScores:
 
 
 def _evidence(found: Column, log_rate: float) -> Column:
-    """Sum of the passages' scores over what chance explains in a text of this length, or the best one's."""
+    """Sum of the passages' scores over what chance explains in a text of this length, or the best one's.
+
+    It is kept between -40 and 40, where the probability has long settled.
+    """
     chance = F.lit(log_rate) + F.log(F.greatest(found["n_words"], F.lit(1)).cast("double"))
     over = F.transform(found["passages"], lambda p: p["score"] - chance)
-    return F.when(F.size(over) == 0, -chance).otherwise(F.greatest(
+    evidence = F.when(F.size(over) == 0, -chance).otherwise(F.greatest(
         F.array_max(over), F.aggregate(over, F.lit(0.0), lambda s, x: s + F.greatest(x, F.lit(0.0)))))
+    return F.least(F.greatest(evidence, F.lit(-40.0)), F.lit(40.0))
 
 
 def _logistic(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
@@ -210,6 +216,14 @@ def _logistic(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _teaching_labels(labels: DataFrame) -> DataFrame:
+    """One label for each document; of more than ``LABELLED_ROWS`` documents, a sample by a hash of the id."""
+    own = (labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
+           .agg(F.max("toxic").cast("int").alias("toxic")))
+    share = min(1.0, LABELLED_ROWS / max(1, own.count()))
+    return own.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """``docs`` with a struct ``column``: ``score``, ``n_words`` and the toxic ``passages``.
 
@@ -224,26 +238,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
     """
     spark = docs.sparkSession
     runtime.ship_package(spark)
-    own = (labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
-           .agg(F.max("toxic").cast("int").alias("toxic")))
+    own = F.broadcast(_teaching_labels(labels))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    model = spark.sparkContext.broadcast(learn_word_scores(texts.join(own, "doc_id", "left").select("text", "toxic")))
-    found = unused_name(docs, "toxic_passages")
-    scored = saved(docs.withColumn(found, _scan(model)(F.col("text").cast("binary"))), "scored_documents")
+    scores = learn_word_scores(texts.join(own, "doc_id", "left").select("text", "toxic"))
+    scan = _scan(spark.sparkContext.broadcast(scores))
 
-    labelled = scored.select("doc_id", F.col(found).alias("found")).join(own, "doc_id")
+    labelled = saved(texts.join(own, "doc_id").select("toxic", scan("text").alias("found")), "labelled_passages")
     tail = F.size(F.filter("found.passages", lambda p: p["score"] >= TAIL_SCORE))
     words, segments = labelled.filter("toxic = 0").agg(F.sum("found.n_words"), F.sum(tail)).first()
     log_rate = math.log(((segments or 0) + 0.5) / ((words or 0) + 1)) + TAIL_SCORE
-    evidence = _evidence(F.col("found"), log_rate)
-    bins = (labelled.select("toxic", (F.round(F.least(F.greatest(evidence, F.lit(-40.0)), F.lit(40.0)) * 5) / 5).alias("x"))
-            .groupBy("x", "toxic").count().select("x", "toxic", "count").collect())
+    bins = (labelled.groupBy((F.round(_evidence(F.col("found"), log_rate) * 5) / 5).alias("x"), "toxic").count()
+            .select("x", "toxic", "count").collect())
     intercept, slope = _logistic([tuple(b) for b in bins])
+    found = unused_name(docs, "toxic_passages")
+    scored = docs.withColumn(found, scan(F.col("text").cast("binary")))
     of_text = F.col(found)
     chance = log_rate + F.log(F.greatest(of_text["n_words"], F.lit(1)).cast("double"))
-    capped = F.least(F.greatest(_evidence(of_text, log_rate), F.lit(-40.0)), F.lit(40.0))
     return scored.withColumn(column, F.struct(
-        (1 / (1 + F.exp(-(intercept + slope * capped)))).alias("score"), of_text["n_words"].alias("n_words"),
+        (1 / (1 + F.exp(-(intercept + slope * _evidence(of_text, log_rate))))).alias("score"), of_text["n_words"].alias("n_words"),
         F.filter(of_text["passages"], lambda p: p["score"] >= chance).alias("passages"))).drop(found)
 
 
