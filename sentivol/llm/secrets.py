@@ -170,7 +170,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             s["text"], F.substring(text, (s["end"] + 1).cast("int"), (x["start"] - s["end"]).cast("int")),
             F.lit(mask))).alias("text")), rest)
     changed = F.size(column) > 0
-    out = {"text": F.when(changed, cleaned).otherwise(text)}
+    masked = docs.withColumn(column, secret_spans("text")).withColumn("text", F.when(changed, cleaned).otherwise(text))
     if "n_chars" in docs.columns:
-        out["n_chars"] = F.when(changed, F.length(cleaned).cast("long")).otherwise(F.col("n_chars"))
-    return docs.withColumn(column, secret_spans("text")).withColumns(out).drop(column)
+        masked = masked.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return masked.drop(column)
