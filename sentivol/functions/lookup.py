@@ -1,85 +1,39 @@
-"""In-expression lookups into small, fixed dictionary tables.
-
-Lexicons and lemma tables are a few thousand rows and do not grow with the
-data.  Looking a token up with a join would explode every text into token
-rows and shuffle them back together; instead the table becomes a literal
-inside the expression.  A Spark map literal is searched key by key, so the
-entries are spread over ``buckets`` small maps by ``hash(key)``, and a lookup
-reads one bucket: on average a handful of comparisons per token.
-
-The table size is checked before it is collected; over ``limit`` rows the
-caller must use a join instead.
+"""In-expression lookups into dictionary tables.
+
+Lexicons and lemma tables don't grow with the data.  Looking a token up with a
+join would explode every text into token rows and shuffle them back together;
+instead the table becomes a literal inside the expression.  A Spark map is
+searched key by key, so the entries are spread over many small maps by
+``hash(key)``, and a lookup reads one of them: on average a handful of
+comparisons per token, whatever the number of entries.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_LIMIT = 200_000
-
-
-class TableTooLarge(ValueError):
-    pass
 
 
-def dictionary_lookup(table: DataFrame, key: str, values: Sequence[str],
-                      limit: int = DEFAULT_LIMIT) -> Callable[[Column], Column]:
+def dictionary_lookup(table: DataFrame, key: str, values: Sequence[str]) -> Callable[[Column], Column]:
     """Return ``f(col) -> struct(values...)`` looking ``col`` up in ``table`` by ``key``.
 
-    Missing keys give null.  Raises ``TableTooLarge`` when ``table`` has more
-    than ``limit`` rows.
+    Missing keys give null.  ``key`` holds strings without repeats or nulls.
     """
-    n = table.count()
-    if n > limit:
-        raise TableTooLarge(f"{n} rows is over the in-expression limit of {limit}")
-    buckets = max(1, min(1024, n // 4))
-    fields = table.select(*values).schema.fields
-    value_type = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
-    rows = (table.select(F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("_b"),
-                         F.col(key).alias("_k"), *values).collect())
-    grouped: dict[int, list] = defaultdict(list)
-    for r in rows:
-        grouped[r["_b"]].append(r)
-
-    map_type = T.MapType(T.StringType(), value_type).simpleString()
-
-    def literal_map(entries: list) -> str:
-        if not entries:
-            return f"CAST(map() AS {map_type})"
-        keys = ", ".join(_sql_literal(r["_k"], T.StringType()) for r in entries)
-        vals = ", ".join(
-            "named_struct(" + ", ".join(f"'{v}', {_sql_literal(r[v], f.dataType)}"
-                                        for v, f in zip(values, fields)) + ")"
-            for r in entries)
-        return f"map_from_arrays(array({keys}), array({vals}))"
-
-    # One SQL expression for the whole table: a single call into the JVM.
-    maps = F.expr("array(" + ", ".join(literal_map(grouped.get(i, []))
-                                       for i in range(buckets)) + ")")
+    value_type = table.select(*values).schema.simpleString()
+    rows = table.select(key, F.hash(key).alias("hash"), F.to_json(F.struct(*values)).alias("value")).collect()
+    buckets = max(1, len(rows) // 4)
+    maps = [[] for _ in range(buckets)]
+    for word, code, value in rows:
+        maps[code % buckets].append(f"{json.dumps(word)}:{value}")
+    # parsed once, when the plan is optimised
+    literal = F.from_json(F.lit("[" + ",".join("{" + ",".join(m) + "}" for m in maps) + "]"),
+                          f"array<map<string,{value_type}>>")
 
     def lookup(c: Column) -> Column:
         slot = (F.pmod(F.hash(c), F.lit(buckets)) + F.lit(1)).cast("int")
-        return F.element_at(maps, slot)[c]
+        return F.element_at(literal, slot)[c]
 
     return lookup
-
-
-def _sql_literal(value, data_type: T.DataType) -> str:
-    """A Spark SQL literal of ``value`` typed as ``data_type``."""
-    if value is None:
-        return f"CAST(NULL AS {data_type.simpleString()})"
-    if isinstance(data_type, T.StringType):
-        escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    if isinstance(data_type, T.BooleanType):
-        return "true" if value else "false"
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return f"CAST({float(value)!r} AS DOUBLE)"
-    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return f"CAST({int(value)} AS {data_type.simpleString()})"
-    raise TypeError(f"unsupported lookup value type {data_type}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest epoch second that is still a four-digit year: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECOND = 253402300799
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE = r"\A\d{4}-\d{2}-\d{2}"
 _DATETIME = _DATE + r"[ T]\d{2}:\d{2}:\d{2}(\+00:00)?"
 
 
@@ -27,15 +27,15 @@ def parse_utc_datetime(c: Column) -> Column:
     """
     full = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
     return (
-        F.when(c.rlike("^" + _DATETIME + "$"),
+        F.when(c.rlike(_DATETIME + r"\z"),
                F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(c.rlike("^" + _DATE + "$"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+        .when(c.rlike(_DATE + r"\z"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
     )
 
 
 def strict_date(c: Column) -> Column:
     """Text that is exactly ``yyyy-MM-dd`` and a real calendar day, as a date; else null."""
-    return F.when(c.rlike("^" + _DATE + "$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE + r"\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -6,11 +6,9 @@ word; if the token just before is a booster with valence ``b``, ``|b|`` is
 added in the sign of ``v``.  The sum ``s`` becomes ``s / sqrt(s*s + 15)``,
 and text without a matching token scores 0.0.
 
-The lexicon is a fixed, small table.  When its size is within
-``MAP_LIMIT`` entries it becomes a hash-bucketed literal inside the
-expression (``functions.lookup``) and every row is scored by higher-order
-array functions, with no shuffle.  A larger lexicon is scored with a join on
-the word instead.
+The lexicon doesn't grow with the text.  Whatever its size, it becomes a
+hash-bucketed literal inside the expression (``functions.lookup``), and every
+row is scored by higher-order array functions, with no shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from sentivol.functions.text import lexicon_tokens
 NEGATION_FACTOR = -0.74
 NORMALIZATION_ALPHA = 15.0
 NEGATION_SPAN = 3
-MAP_LIMIT = 200_000
 
 
 def _compound(total: Column, matched: Column) -> Column:
@@ -56,60 +53,8 @@ def score_with_map(entries: Column) -> Column:
     return _compound(total, matched)
 
 
-def _shifted(tokens: Column, k: int) -> Column:
-    """The token array shifted right by ``k``: element i holds token i - k (null before start)."""
-    pad = F.array_repeat(F.lit(None).cast("string"), k)
-    return F.slice(F.concat(pad, tokens), 1, F.size(tokens))
-
-
-def score_with_join(df: DataFrame, tokens: str, id_col: str, lexicon: DataFrame) -> DataFrame:
-    """Join-based scoring for lexicons too large for a map literal.
-
-    Each token is exploded together with its three predecessors (zipped
-    shifted copies of the array, so the work stays linear in the text) and
-    joined to the lexicon on the word; contributions are summed back per row
-    id.  Rows without any valence word score 0.0.
-    """
-    lex = lexicon.select("word", "kind", "valence")
-    zipped = F.arrays_zip(F.col(tokens).alias("t"),
-                          *[_shifted(F.col(tokens), k).alias(f"p{k}")
-                            for k in range(1, NEGATION_SPAN + 1)])
-    exploded = df.select(id_col, F.inline(zipped))
-    vals = lex.filter(F.col("kind") == "valence").select(F.col("word").alias("t"), "valence")
-    hits = exploded.join(vals, "t")
-    negs = lex.filter(F.col("kind") == "negation").select("word")
-    boosts = lex.filter(F.col("kind") == "booster").select(F.col("word").alias("p1"),
-                                                           F.col("valence").alias("_b"))
-    negated = F.lit(False)
-    for k in range(1, NEGATION_SPAN + 1):
-        flag = negs.select(F.col("word").alias(f"p{k}"), F.lit(True).alias(f"_n{k}"))
-        hits = hits.join(flag, f"p{k}", "left")
-        negated = negated | F.col(f"_n{k}").isNotNull()
-    hits = hits.join(boosts, "p1", "left")
-    v = F.when(negated, F.col("valence") * F.lit(NEGATION_FACTOR)).otherwise(F.col("valence"))
-    contrib = v + F.coalesce(F.abs("_b") * F.signum(v), F.lit(0.0))
-    sums = hits.groupBy(id_col).agg(F.sum(contrib).alias("_s"), F.count(F.lit(1)).alias("_m"))
-    scored = df.join(sums, id_col, "left")
-    return scored.withColumn("vader_score", _compound(F.coalesce("_s", F.lit(0.0)),
-                                                      F.coalesce(F.col("_m"), F.lit(0)) > 0)) \
-        .drop("_s", "_m")
-
-
-def add_lexicon_score(df: DataFrame, text: str, lexicon: DataFrame, out: str = "vader_score",
-                      id_col: str | None = None) -> DataFrame:
-    """Add the compound lexicon score of column ``text``.
-
-    Uses the map literal when the lexicon is small; otherwise the join path,
-    which needs a unique ``id_col``.
-    """
-    n = lexicon.count()
-    toks = lexicon_tokens(F.col(text))
-    if n <= MAP_LIMIT:
-        lex = dictionary_lookup(lexicon, "word", ["kind", "valence"], MAP_LIMIT)
-        with_entries = df.withColumn("_entries", F.transform(toks, lex))
-        return with_entries.withColumn(out, score_with_map(F.col("_entries"))).drop("_entries")
-    if id_col is None:
-        raise ValueError("a lexicon this large needs id_col for the join-based scorer")
-    with_toks = df.withColumn("_tokens", toks)
-    return score_with_join(with_toks, "_tokens", id_col, lexicon).drop("_tokens") \
-        .withColumnRenamed("vader_score", out)
+def add_lexicon_score(df: DataFrame, text: str, lexicon: DataFrame, out: str = "vader_score") -> DataFrame:
+    """Add the compound lexicon score of column ``text``."""
+    lex = dictionary_lookup(lexicon, "word", ["kind", "valence"])
+    entries = F.transform(lexicon_tokens(F.col(text)), lex)
+    return df.withColumn("_entries", entries).withColumn(out, score_with_map(F.col("_entries"))).drop("_entries")

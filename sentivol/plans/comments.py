@@ -195,23 +195,22 @@ def daily_social_sentiment(spark: SparkSession, source_dir: str,
     return runtime.write_and_read(out, runtime.output_path(spark, "daily_social_sentiment", output_dir))
 
 
-def comments_by_id(rows: DataFrame, payload_cols: tuple[str, ...] = ("forum", "datetime", "score",
-                                                                  "body")) -> DataFrame:
+def comments_by_id(rows: DataFrame, *, with_body: bool = True) -> DataFrame:
     """One row per comment_id: the first dump's if present, then largest score, then earliest time.
 
-    Remaining ties go to the smallest body, so the survivor is always the same row.
+    Remaining ties go to the smallest forum, then to the smallest body.  Without the body, which then
+    can't change the other columns, the text is neither read nor shuffled.
     """
-    order = F.struct(F.col("src"), _lowest_null(F.col("score")),
-                     F.col("datetime").isNull().alias("tn"), F.col("datetime"),
-                     F.col("body").isNull().alias("bn"), F.col("body"))
-    payload = F.struct(*payload_cols)
-    best = rows.groupBy("comment_id").agg(F.min_by(payload, order).alias("c"))
-    return best.select("comment_id", "c.*")
+    first = F.min(F.struct(F.col("src"), _lowest_null(F.col("score")).alias("s"), F.col("datetime").isNull().alias("tn"),
+                           F.col("datetime"), F.col("forum"), *([F.col("body")] if with_body else [])))
+    best = rows.groupBy("comment_id").agg(first.alias("c"))
+    return best.select("comment_id", "c.forum", "c.datetime", F.bitwise_not("c.s.v").alias("score"),
+                       *(["c.body"] if with_body else []))
 
 
 def forum_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct comments and their total votes per forum and UTC day, across both dumps."""
-    survivors = comments_by_id(dump_rows(spark, source_dir), ("forum", "datetime", "score"))
+    survivors = comments_by_id(dump_rows(spark, source_dir), with_body=False)
     return (survivors.filter(F.col("datetime").isNotNull())
             .groupBy("forum", utc_date(F.col("datetime")).alias("date"))
             .agg(F.count(F.lit(1)).alias("post_count"),
@@ -224,7 +223,7 @@ def forum_daily_sentiment(spark: SparkSession, source_dir: str,
     survivors = comments_by_id(dump_rows(spark, source_dir)).filter(F.col("datetime").isNotNull())
     lexicon = read_table(spark, source_dir, "lexicon")
     scored = add_lexicon_score(survivors.withColumn("cleaned_body", clean_for_lexicon(F.col("body"))),
-                               "cleaned_body", lexicon, id_col="comment_id")
+                               "cleaned_body", lexicon)
     out = (scored.groupBy("forum", utc_date(F.col("datetime")).alias("date"))
            .agg(F.count(F.lit(1)).alias("post_count"), F.avg("vader_score").alias("vader_score")))
     return runtime.write_and_read(out, runtime.output_path(spark, "forum_daily_sentiment", output_dir))
@@ -242,11 +241,11 @@ def comment_cleaning_sample(spark: SparkSession, source_dir: str, n: int = 100)
     """The first ``n`` merged comments by time (nulls last, then body) next to their cleaned text.
 
     ``orderBy`` + ``limit`` is planned as a distributed top-k, so only ``n``
-    rows per task reach the final merge.
+    rows per task reach the final merge, and only they are cleaned.
     """
-    cleaned = cleaned_comments(spark, source_dir)
-    first = (cleaned.orderBy(F.col("datetime").asc_nulls_last(), F.col("body").asc_nulls_last())
-             .limit(n))
+    merged = merged_comments(spark, source_dir)
+    first = add_lexicon_cleaning(
+        merged.orderBy(F.col("datetime").asc_nulls_last(), F.col("body").asc_nulls_last()).limit(n))
     w = Window.orderBy(F.col("datetime").asc_nulls_last(), F.col("body").asc_nulls_last())
     return first.select(F.row_number().over(w).cast("int").alias("rank"),
                         "datetime", "body", "cleaned_body")

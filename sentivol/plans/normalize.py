@@ -1,16 +1,18 @@
 """Normalised comment text for topic models: words, lemmas, no stop words.
 
-The steps follow the lexicon cleaning with emoji removed, after common
-emoji are first spelled out as words; then Treebank-style tokens are
+The steps follow the lexicon cleaning, after emoji are first spelled out by
+their names; then Treebank-style tokens are
 lower-cased, mapped to their dictionary lemma (noun reading, so ``was``
 gives ``wa``), and stop words and one-character tokens are dropped, in that
 order.  Lemma and stop-word lookups read the ``word_forms`` table as a
-size-checked in-expression dictionary, so no token is ever exploded into a
+in-expression dictionary, so no token is ever exploded into a
 row of its own.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,35 +21,37 @@ from sentivol.functions.text import clean_social, treebank_tokens
 from sentivol.plans.comments import merged_comments
 from sentivol.sources.tables import read_table
 
-# Common emoji spelled out as words before the remaining emoji are removed.
-EMOJI_WORDS = [
-    ("\U0001F600", "grinning"), ("\U0001F601", "beaming"), ("\U0001F602", "joy"),
-    ("\U0001F60D", "love"), ("\U0001F60E", "cool"), ("\U0001F622", "crying"),
-    ("\U0001F62D", "sobbing"), ("\U0001F621", "angry"), ("\U0001F680", "rocket"),
-    ("\U0001F525", "fire"), ("❤", "heart"), ("\U0001F44D", "thumbs up"),
-    ("\U0001F44E", "thumbs down"), ("\U0001F48E", "diamond"), ("\U0001F4C8", "chart rising"),
-    ("\U0001F4C9", "chart falling"), ("\U0001F4B0", "money bag"), ("\U0001F64C", "raised hands"),
-]
+# Blocks of pictographs and symbols whose characters count as emoji.
+EMOJI_RANGES = ((0x2600, 0x27BF), (0x2B05, 0x2B55), (0x1F300, 0x1F64F), (0x1F680, 0x1F6FF), (0x1F900, 0x1F9FF),
+                (0x1FA70, 0x1FAFF))
+
+
+def emoji_names() -> list[tuple[str, str]]:
+    """Every emoji and its Unicode name as lower-case words; skin tones have none."""
+    named = ((chr(c), unicodedata.name(chr(c), "")) for low, high in EMOJI_RANGES for c in range(low, high + 1))
+    return [(emoji, name.lower().replace("-", " ")) for emoji, name in named if name and "FITZPATRICK" not in name]
 
 
 def emoji_to_words(c: Column) -> Column:
-    out = c
-    for emoji, words in EMOJI_WORDS:
-        out = F.replace(out, F.lit(emoji), F.lit(f" {words} "))
-    return out
+    """Text with each emoji replaced by its name, set off by spaces; the control character 1 is dropped."""
+    names = dictionary_lookup(SparkSession.active().createDataFrame(emoji_names(), "emoji string, name string"),
+                              "emoji", ["name"])
+    either = "[" + "".join(f"\\x{{{low:X}}}-\\x{{{high:X}}}" for low, high in EMOJI_RANGES) + "]"
+    parts = F.split(F.regexp_replace(c, f"({either})", "\x01$1\x01"), "\x01")
+    return F.array_join(F.transform(parts, lambda p: F.coalesce(F.concat(F.lit(" "), names(p)["name"], F.lit(" ")), p)), "")
 
 
 def lemma_table(word_forms: DataFrame) -> DataFrame:
-    """word -> (lemma, whether the lemma is a stop word), from one join of the small table."""
+    """word -> (lemma, whether the word or its lemma is a stop word), from one join of the small table."""
     stops = word_forms.select(F.col("word").alias("lemma"), F.col("is_stop").alias("lemma_stop"))
-    return (word_forms.select("word", "lemma").join(stops, "lemma", "left")
-            .select("word", "lemma", F.coalesce("lemma_stop", F.lit(False)).alias("lemma_stop")))
+    return (word_forms.select("word", "lemma", "is_stop").join(stops, "lemma", "left")
+            .select("word", "lemma", (F.col("is_stop") | F.coalesce("lemma_stop", F.lit(False))).alias("lemma_stop")))
 
 
 def normalize_frame(df: DataFrame, text: str, word_forms: DataFrame) -> DataFrame:
     """Add ``normalized_body``: lemmas of the non-stop-word tokens of ``text``, space separated.
 
-    Stop words are tested on the lemma, after lemmatising, and a token
+    A token is a stop word if it or its lemma is one (``does`` has the lemma ``doe``), and a token
     outside the table is its own lemma and no stop word.
     """
     lookup = dictionary_lookup(lemma_table(word_forms), "word", ["lemma", "lemma_stop"])

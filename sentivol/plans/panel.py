@@ -14,7 +14,7 @@ from sentivol import runtime
 from sentivol.operators import metrics, series
 from sentivol.plans import comments, news, prices
 from sentivol.schemas import RAW_TABLES
-from sentivol.sources.tables import read_table, require_columns
+from sentivol.sources.tables import read_table, require_columns, table_path
 
 PANEL_KEYS = ["asset_id"]
 # Rows of one asset and date are ordered by realized_vol then price (nulls first);
@@ -266,7 +266,7 @@ def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     parts = []
     for name in RAW_TABLES:
-        df = read_table(spark, source_dir, name)
+        df = spark.read.parquet(table_path(source_dir, name))
         counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
                         *[F.count(F.col(c)).alias(c) for c in df.columns])
         long = counts.unpivot(["n_rows"], df.columns, "column_name", "n_non_null")

@@ -282,7 +282,7 @@ COMMENT_CLEANING_SAMPLE_SQL = (
 
 _SURVIVORS = (
     "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY src, "
-    "score DESC NULLS LAST, datetime NULLS LAST, body NULLS LAST) AS rk FROM (" + _DUMPS + ")) "
+    "score DESC NULLS LAST, datetime NULLS LAST, forum, body NULLS FIRST) AS rk FROM (" + _DUMPS + ")) "
     "WHERE rk = 1"
 )
 

@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables and of the JSON price responses.
 
-Every reader uses one of these, so a changed upstream file fails loudly
-instead of being silently re-inferred.
+Every reader compares the files with one of these, so a missing column or a
+changed type fails before any work is done.
 """
 
 from __future__ import annotations

@@ -13,14 +13,20 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema.
+    """Scan one raw table with its declared schema, after checking that the files hold it.
 
     Column pruning and filters of the caller reach the Parquet scan, so a job
     that needs three columns of the comment dump reads only those three.
     """
     runtime.prepare(spark)
     schema = RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    held = spark.read.parquet(path)
+    # times without a zone are read as UTC
+    as_utc = {c for c, t in held.dtypes if t == "timestamp_ntz"}
+    require_columns(held, {f.name: "timestamp_ntz" if f.name in as_utc and f.dataType.simpleString() == "timestamp"
+                           else f.dataType.simpleString() for f in schema})
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_columns(df: DataFrame, required: dict[str, str]) -> None:

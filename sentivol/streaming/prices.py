@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sentivol import runtime
 from sentivol.sources import price_pages as pp
-from sentivol.sources.tables import read_table, stream_table
+from sentivol.sources.tables import is_directory, read_table, stream_table
 from sentivol.streaming import upsert
 
 STATE_SCHEMA = T.StructType([
@@ -50,7 +50,7 @@ def streaming_price_ingest(spark: SparkSession, source_dir: str, output_dir: str
 
 # ---------------------------------------------------------------- scheduled refresh
 
-CURSOR_SCHEMA = "version long, fetched_at timestamp, state string"
+CURSOR_SCHEMA = "version long, state string"
 
 
 def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
@@ -64,47 +64,43 @@ def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
     return pp.latest_bar_per_day(candidates)
 
 
-def latest_cursor(spark: SparkSession, root: str):
-    """The newest committed cursor row (version, fetched_at, state folder), or None."""
-    try:
-        rows = (spark.read.schema(CURSOR_SCHEMA).json(f"{root}/cursor")
-                .orderBy(F.col("version").desc(), F.col("state")).limit(1).collect())
-    except Exception:
+def latest_version(spark: SparkSession, root: str):
+    """The newest committed version (version, state folder), or None before the first refresh."""
+    if not is_directory(spark, f"{root}/cursor"):
         return None
-    return rows[0] if rows else None
+    return (spark.read.schema(CURSOR_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/cursor")
+            .orderBy(F.col("version").desc(), F.col("state")).first())
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The bars state table of the newest committed version, or None before the first refresh."""
-    cursor = latest_cursor(spark, root)
-    if cursor is None:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(cursor["state"])
+    latest = latest_version(spark, root)
+    return None if latest is None else spark.read.schema(STATE_SCHEMA).parquet(f"{latest['state']}/bars")
 
 
 def refresh_once(spark: SparkSession, pages: DataFrame, root: str, upto=None) -> int:
-    """One scheduled refresh: merge pages fetched after the cursor (up to ``upto``).
+    """One scheduled refresh: merge all pages not merged before (fetched up to ``upto``, if given).
 
-    The merged table is written to a new version folder first; the cursor
+    Pages are told apart by ``page_id``, so late pages and pages fetched at the same moment are never missed.
+    The merged bars and the ids of the merged pages are written to a new version folder first; the cursor
     naming it is written only after that write succeeded, so a failed run
     leaves the last committed version in force and is simply repeated.
     Returns the version now current.
     """
-    cursor = latest_cursor(spark, root)
-    version = 0 if cursor is None else int(cursor["version"])
-    state = current_state(spark, root)
-    batch = pages
-    if cursor is not None and cursor["fetched_at"] is not None:
-        batch = batch.filter(F.col("fetched_at") > F.lit(cursor["fetched_at"]))
-    if upto is not None:
-        batch = batch.filter(F.col("fetched_at") <= F.lit(upto))
-    new_cursor = batch.agg(F.max("fetched_at")).collect()[0][0]
-    if new_cursor is None:
+    latest = latest_version(spark, root)
+    version = 0 if latest is None else int(latest["version"])
+    batch = pages if upto is None else pages.filter(F.col("fetched_at") <= F.lit(upto))
+    seen = None if latest is None else spark.read.schema("page_id long").parquet(f"{latest['state']}/pages")
+    if seen is not None:
+        batch = batch.join(seen, "page_id", "left_anti")
+    if batch.isEmpty():
         return version
     nxt = version + 1
     folder = f"{root}/state/v={nxt}-{uuid.uuid4().hex[:8]}"
-    merge_bars(state, batch).write.mode("errorifexists").parquet(folder)
-    (spark.createDataFrame([(nxt, new_cursor, folder)], CURSOR_SCHEMA)
+    merge_bars(current_state(spark, root), batch).write.mode("errorifexists").parquet(f"{folder}/bars")
+    ids = batch.select("page_id")
+    (ids if seen is None else ids.union(seen)).write.mode("errorifexists").parquet(f"{folder}/pages")
+    (spark.createDataFrame([(nxt, folder)], CURSOR_SCHEMA)
      .write.mode("errorifexists").json(f"{root}/cursor/v={nxt}-{uuid.uuid4().hex[:8]}"))
     return nxt
 
@@ -114,8 +110,8 @@ def incremental_price_refresh(spark: SparkSession, source_dir: str, output_dir:
     """Build the bars table through ``runs`` scheduled refreshes of newly fetched pages.
 
     The page stream is cut at ``runs`` fetch-time quantiles (computed by
-    Spark, a handful of scalars), each refresh merges the pages after the
-    cursor, and a final repeat of the last refresh shows it changes nothing.
+    Spark, a handful of scalars), each refresh merges the pages not seen
+    before, and a final repeat of the last refresh shows it changes nothing.
     """
     root = runtime.state_path(spark, "incremental_price_refresh", output_dir)
     pages = read_table(spark, source_dir, "price_pages")
