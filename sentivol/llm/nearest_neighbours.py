@@ -82,7 +82,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -
 
     keyed = nodes.select("node", "embedding", F.size("embedding").alias("length"), F.xxhash64("node").alias("mixed"),
                          F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"))
-    index = saved(keyed.groupBy("length", "shard").applyInPandas(
+    # as many tasks as shards, however small the vectors are
+    index = saved(keyed.repartition(shards, "length", "shard").groupBy("length", "shard").applyInPandas(
         _index, "node long, embedding array<double>, length int, mixed long, shard long, position long, edges array<long>, "
                 "is_start boolean"), "neighbour_graphs")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
