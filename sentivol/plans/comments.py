@@ -115,6 +115,39 @@ def comment_time_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(_time_profile(merge_dumps(rows), "merged")))
 
 
+def time_quartiles_frame(rows: DataFrame) -> DataFrame:
+    """Exact quartiles of ``datetime`` per ``source``, interpolated between the two nearest times.
+
+    Equal times are counted first, so a day has at most one row per distinct time.  Ranks come from sums
+    within days and over days, and no task sees more than a day or the list of days.
+    """
+    day = utc_date(F.col("datetime"))
+    times = rows.filter(F.col("datetime").isNotNull()).groupBy("source", day.alias("day"), "datetime").count()
+    days = times.groupBy("source", "day").agg(F.sum("count").alias("in_day"))
+    earlier = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    placed = days.select("source", "day", F.coalesce(F.sum("in_day").over(earlier), F.lit(0)).alias("before"),
+                         F.sum("in_day").over(Window.partitionBy("source")).alias("n_times"))
+    so_far = F.sum("count").over(Window.partitionBy("source", "day").orderBy("datetime"))
+    ranked = times.join(placed, ["source", "day"]).withColumn("end", F.col("before") + so_far)
+    columns = []
+    for name, quarter in (("q25", 1), ("median", 2), ("q75", 3)):
+        place = quarter * (F.col("n_times") - 1)    # in quarters of a rank
+        at = lambda rank: F.min(F.when(F.col("end") > rank, F.unix_micros("datetime")))
+        low, high = at(F.floor(place / 4)), at(F.ceil(place / 4))
+        part = F.max(place % 4)
+        columns.append(F.timestamp_micros(low + F.floor((high - low) * part / 4)).alias(name))
+    return ranked.groupBy("source").agg(F.max("n_times").alias("n_times"), *columns)
+
+
+def comment_time_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the middle half of each dump and of the merged corpus was written."""
+    rows = dump_rows(spark, source_dir)
+    named = rows.select(F.when(F.col("src") == EPOCH, "epoch").otherwise("dated").alias("source"), "datetime")
+    found = time_quartiles_frame(named.unionByName(merge_dumps(rows).select(F.lit("merged").alias("source"), "datetime")))
+    sources = spark.createDataFrame([("epoch",), ("dated",), ("merged",)], "source string")
+    return sources.join(found, "source", "left").withColumn("n_times", F.coalesce("n_times", F.lit(0)))
+
+
 def add_lexicon_cleaning(merged: DataFrame) -> DataFrame:
     return merged.withColumn("cleaned_body", clean_for_lexicon(F.col("body")))
 
@@ -229,6 +262,24 @@ def forum_daily_sentiment(spark: SparkSession, source_dir: str,
     return runtime.write_and_read(out, runtime.output_path(spark, "forum_daily_sentiment", output_dir))
 
 
+def sentiment_dispersion_frame(forum_days: DataFrame) -> DataFrame:
+    """Spread of the forums' mean sentiment per day, each forum counting once or by its comments."""
+    x, w = F.col("vader_score"), F.col("post_count")
+    mean = F.sum(w * x) / F.sum(w)
+    spread = lambda quartiles: quartiles[1] - quartiles[0]
+    daily = forum_days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_forums"), F.sum(w).alias("posts"), F.stddev_pop(x).alias("std"),
+        F.sqrt(F.greatest(F.sum(w * x * x) / F.sum(w) - mean * mean, F.lit(0.0))).alias("std_weighted"),
+        spread(F.percentile(x, [0.25, 0.75])).alias("iqr"), spread(F.percentile(x, [0.25, 0.75], w)).alias("iqr_weighted"))
+    return daily.select("date", "n_forums", F.col("posts").alias("post_count"),
+                        *(F.round(c, 6).alias(c) for c in ("std", "std_weighted", "iqr", "iqr_weighted")))
+
+
+def forum_sentiment_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how far the forums' moods lie apart: a market-wide mood has a small spread."""
+    return sentiment_dispersion_frame(forum_daily_sentiment(spark, source_dir))
+
+
 def comment_chunk_export(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          rows_per_file: int = CHUNK_ROWS) -> DataFrame:
     """Write the cleaned corpus as Parquet files of at most ``rows_per_file`` rows; read it back."""

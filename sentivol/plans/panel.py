@@ -232,6 +232,23 @@ def sentiment_lead_lag_profile(spark: SparkSession, source_dir: str) -> DataFram
     return lead_lag_profile_frame(load_panel(spark, source_dir))
 
 
+def source_agreement_frame(panel: DataFrame) -> DataFrame:
+    """Per asset and month: days with both sentiments, how many agree in sign, and their correlation."""
+    known = lambda c: F.when(~F.isnan(c), F.col(c))
+    pairs = panel.select("asset_id", F.trunc("date", "month").alias("month"), known("vader_score").alias("v"),
+                         known("news_sentiment").alias("n"))
+    n_pairs, correlation = guarded_corr("v", "n", "pairs")
+    same = F.count_if(F.signum("v") == F.signum("n"))
+    return (pairs.groupBy("asset_id", "month").agg(n_pairs, same.alias("n_same_sign"), correlation.alias("correlation"))
+            .select("asset_id", "month", "n_pairs", "n_same_sign",
+                    F.when(F.col("n_pairs") > 0, F.col("n_same_sign") / F.col("n_pairs")).alias("same_sign_share"), "correlation"))
+
+
+def sentiment_source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether comments and news carry the same signal, month by month, before both feed a forecast."""
+    return source_agreement_frame(load_panel(spark, source_dir))
+
+
 def daily_panel_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per asset: rows, distinct days, repeated rows, span, missing days and null counts.
 
