@@ -53,7 +53,7 @@ def _features(text: bytes | None) -> np.ndarray:
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per feature, the documents that hold it and a bit for each group of words that follow it."""
-    for batch in batches:
+    for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):    # bounds the memory
         features, bits = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         for text in batch.column("text").to_pylist():
             of_text = _features(text)
