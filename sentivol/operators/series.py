@@ -61,15 +61,6 @@ def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     })
 
 
-def add_lags(df: DataFrame, columns: Sequence[str], lags: Sequence[int], keys: Sequence[str],
-             order: Sequence[str | Column], suffix: str = "_lag{k}") -> DataFrame:
-    """Add ``<col>_lag<k>`` for every column and lag, column-major; lags count rows, not days."""
-    w = series_window(keys, order)
-    return df.withColumns({
-        f"{c}{suffix.format(k=k)}": F.lag(c, k).over(w) for c in columns for k in lags
-    })
-
-
 def split_label(position: Column, n: Column, train: float = 0.8) -> Column:
     """'train' for the first ``floor(train * n)`` positions, else 'test'."""
     cut = F.floor(F.lit(float(train)) * n)

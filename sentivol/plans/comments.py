@@ -48,6 +48,11 @@ def dump_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         dated_rows(read_table(spark, source_dir, "comments_dated")))
 
 
+def merge_order() -> Column:
+    """The smallest wins among rows of one (datetime, body)."""
+    return F.struct(F.col("src"), F.col("comment_id"), _lowest_null(F.col("score")))
+
+
 def merge_dumps(rows: DataFrame) -> DataFrame:
     """One row per distinct (datetime, body), nulls equal.
 
@@ -56,9 +61,8 @@ def merge_dumps(rows: DataFrame) -> DataFrame:
     score.  One aggregation with ``min_by`` over that order, so the result
     never depends on input order.
     """
-    order = F.struct(F.col("src"), F.col("comment_id"), _lowest_null(F.col("score")))
     return (rows.groupBy("datetime", "body")
-            .agg(F.min_by("score", order).alias("score")))
+            .agg(F.min_by("score", merge_order()).alias("score")))
 
 
 def merged_comments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,8 +286,11 @@ def forum_sentiment_dispersion(spark: SparkSession, source_dir: str) -> DataFram
 
 def comment_chunk_export(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          rows_per_file: int = CHUNK_ROWS) -> DataFrame:
-    """Write the cleaned corpus as Parquet files of at most ``rows_per_file`` rows; read it back."""
-    cleaned = cleaned_comments(spark, source_dir)
+    """Write the cleaned corpus as Parquet files of at most ``rows_per_file`` rows; read it back.
+
+    Each file covers a range of times.  Ranges are cut at rows that exist, so the first one is never empty.
+    """
+    cleaned = cleaned_comments(spark, source_dir).repartitionByRange("datetime", "body")
     path = runtime.output_path(spark, "comment_chunks", output_dir)
     return runtime.write_and_read(cleaned, path, max_records=rows_per_file)
 

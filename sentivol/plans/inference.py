@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -102,20 +103,23 @@ class OnnxClassifier:
         return np.asarray(self.session.run(None, feed)[0], dtype=np.float64)
 
 
-def _cached(key: str, factory: ModelFactory):
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+def _cached(kind: str, query: str, factory: ModelFactory):
+    """The model of this query; a worker keeps one of each kind, and drops it when another query starts."""
+    if _MODELS.get(kind, (None,))[0] != query:
+        _MODELS[kind] = query, factory()
+    return _MODELS[kind][1]
 
 
-def logits_column(text, pair, factory: ModelFactory, key: str, batch_size: int = 64):
+def logits_column(text, pair, factory: ModelFactory, kind: str, batch_size: int = 64):
     """Column of logit arrays from a model applied in batches of ``batch_size``."""
+    query = uuid.uuid4().hex
+
     @F.pandas_udf("array<double>")
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        model = _cached(key, factory)
+        model = _cached(kind, query, factory)
         for texts, pairs in batches:
             t = texts.tolist()
-            p = None if pairs.isna().all() else pairs.tolist()
+            p = None if pairs.isna().all() else pairs.fillna("").tolist()
             parts = [model(t[i:i + batch_size], None if p is None else p[i:i + batch_size])
                      for i in range(0, len(t), batch_size)]
             logits = np.vstack(parts) if parts else np.zeros((0, 3))
@@ -123,11 +127,9 @@ def logits_column(text, pair, factory: ModelFactory, key: str, batch_size: int =
     return score(text, pair)
 
 
-def _standin_factory(spark: SparkSession, source_dir: str, limit: int = 200_000) -> ModelFactory:
+def _standin_factory(spark: SparkSession, source_dir: str) -> ModelFactory:
+    """The stand-in with the valences of the lexicon, a dictionary that doesn't grow with the texts."""
     lexicon = read_table(spark, source_dir, "lexicon").filter(F.col("kind") == "valence")
-    n = lexicon.count()
-    if n > limit:
-        raise ValueError(f"lexicon of {n} words is too large for the stand-in model")
     valences = {r["word"]: float(r["valence"]) for r in lexicon.select("word", "valence").collect()}
     return lambda: LexiconStandIn(valences)
 
@@ -155,7 +157,7 @@ def article_tone_inference(spark: SparkSession, source_dir: str, model_path: str
     inputs = news.model_input_frame(read_table(spark, source_dir, "news_articles"))
     texts = inputs.select("article_id", "finbert_text").dropDuplicates(["article_id"])
     logits = logits_column(F.col("finbert_text"), F.lit(None).cast("string"), factory,
-                           f"tone:{name}", batch_size)
+                           "tone", batch_size)
     return texts.select(
         F.lit(news.ARTICLE_KIND).alias("doc_kind"), F.col("article_id").alias("doc_id"),
         F.lit(name).alias("model"), F.array(*[F.lit(c) for c in TONE_LABELS]).alias("labels"),
@@ -167,23 +169,23 @@ def headline_zero_shot_inference(spark: SparkSession, source_dir: str,
                                  batch_size: int = 64, max_length: int = 1024) -> DataFrame:
     """Entailment logits of each headline against its asset's hypothesis sentence.
 
-    Headlines are matched to assets on the trimmed, upper-cased symbol; the
-    asset table is small and joined by the optimizer's size-checked choice.
+    Headlines are matched to assets on the trimmed, upper-cased symbol; those
+    of no known asset have no hypothesis, and null logits.
     """
     factory, name = _model(spark, source_dir, model_path, tokenizer_path, max_length,
                            STANDIN_ENTAILMENT_MODEL)
     heads = read_table(spark, source_dir, "headlines").filter(F.col("title").isNotNull())
     heads = heads.withColumn("symbol_key", news.normalized_symbol(F.col("symbol")))
     assets = read_table(spark, source_dir, "assets").select(
-        F.col("symbol").alias("symbol_key"), "hypothesis")
-    pairs = heads.join(assets, "symbol_key").select("headline_id", "title", "hypothesis")
-    logits = logits_column(F.col("title"), F.col("hypothesis"), factory, f"nli:{name}",
+        news.normalized_symbol(F.col("symbol")).alias("symbol_key"), "hypothesis")
+    pairs = heads.join(assets, "symbol_key", "left").select("headline_id", "title", "hypothesis")
+    logits = logits_column(F.col("title"), F.col("hypothesis"), factory, "entailment",
                            batch_size)
     return pairs.select(
         F.lit(news.HEADLINE_KIND).alias("doc_kind"), F.col("headline_id").alias("doc_id"),
         F.lit(name).alias("model"),
         F.array(*[F.lit(c) for c in ENTAILMENT_LABELS]).alias("labels"),
-        logits.alias("logits"), F.current_timestamp().alias("scored_at"))
+        F.when(F.col("hypothesis").isNotNull(), logits).alias("logits"), F.current_timestamp().alias("scored_at"))
 
 
 # ---------------------------------------------------------------- subword budget
@@ -202,9 +204,11 @@ def _bpe_encoder(path: str):
 
 def keep_last_tokens_column(text, tokenizer_name: str, max_tokens: int):
     """Struct of (text trimmed to its last ``max_tokens`` subword tokens, token count)."""
+    query = uuid.uuid4().hex
+
     @F.pandas_udf("text string, n_tokens int")
     def trim(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode, decode = _cached(f"bpe:{tokenizer_name}",
+        encode, decode = _cached("tokenizer", query,
                                  lambda: _bpe_encoder(SparkFiles.get(tokenizer_name)))
         for texts in batches:
             kept, counts = [], []

@@ -137,6 +137,21 @@ def design_matrix(spark: SparkSession, source_dir: str, output_dir: str | None =
     return design_frame(load_panel(spark, source_dir))
 
 
+# All columns of the panel that can feed a forecast, in the order of the design's columns.
+ALL_SOURCES = ("realized_vol", "price", "vader_score", "post_count", "news_sentiment")
+
+
+def all_source_design_frame(panel: DataFrame) -> DataFrame:
+    """The design with lags of every source; undefined numbers count as missing."""
+    known = [F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in panel.dtypes]
+    return design_frame(panel_rows(panel.select(*known)), sources=ALL_SOURCES)
+
+
+def all_source_design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasting design matrix with lags of volatility, price, comments, posts and news."""
+    return all_source_design_frame(read_table(spark, source_dir, "daily_panel"))
+
+
 def positioned_panel(panel: DataFrame) -> DataFrame:
     return series.add_positions(panel, PANEL_KEYS, panel_order())
 

@@ -8,12 +8,14 @@ says otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentivol import runtime
 from sentivol.functions.numbers import strict_double, strict_long
-from sentivol.functions.times import strict_date
+from sentivol.functions.times import epoch_day_seconds, strict_date
 from sentivol.operators import series
 from sentivol.sources import price_pages as pp
 from sentivol.sources.tables import read_table
@@ -185,10 +187,12 @@ def price_history(spark: SparkSession, source_dir: str, output_dir: str | None =
     """One daily bar per asset and day since 2011-01-01 from landed API pages.
 
     Error and empty pages are written to a quarantine table with their
-    message; the bars table is written sorted by asset and date.
+    message; the bars table is written sorted by asset and date.  The parsed pages
+    are written first, so that each body is parsed once.
     """
     pages = read_table(spark, source_dir, "price_pages")
-    parsed = pp.parse_pages(pages)
+    parsed = runtime.write_and_read(pp.parse_pages(pages).drop("body"),
+                                    runtime.output_path(spark, "parsed_price_pages", output_dir))
     runtime.write_and_read(pp.quarantined_pages(parsed),
                            runtime.output_path(spark, "price_page_quarantine", output_dir))
     bars = pp.bars_only(pp.latest_bar_per_day(pp.bar_candidates(parsed)))
@@ -201,6 +205,45 @@ def price_page_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return pp.audit_pages(pp.parse_pages(read_table(spark, source_dir, "price_pages")))
 
 
+# Days that one API response can hold.
+REQUEST_DAYS = 2000
+
+
+def request_plan_frame(assets: DataFrame, history: DataFrame, until: dt.date) -> DataFrame:
+    """Requests for the days up to ``until`` that ``history`` lacks, per asset.
+
+    Gaps lie between neighbouring days of the history, so no calendar is built.  A long gap is
+    cut into requests counted back from its last day, the way the API answers.
+    """
+    start = F.greatest(F.lit(pp.HISTORY_START).cast("date"), F.col("listed"))
+    wanted = assets.select("asset_id", "symbol", start.alias("start")).filter(F.col("start") <= F.lit(until))
+    held = (wanted.join(history.select("asset_id", "date"), "asset_id")
+            .filter(F.col("date").between(F.col("start"), F.lit(until))))
+    ends = wanted.withColumn("date", F.date_add(F.lit(until), 1))
+    before = F.lag("date").over(series.series_window(["asset_id"], ["date"]))
+    gaps = (held.unionByName(ends)
+            .select("asset_id", "symbol", F.coalesce(F.date_add(before, 1), "start").alias("first"),
+                    F.date_sub("date", 1).alias("last"))
+            .filter("first <= last"))
+    parts = F.sequence(F.lit(0), F.floor(F.datediff("last", "first") / REQUEST_DAYS).cast("int"))
+    to_date = F.date_sub("last", F.col("part") * REQUEST_DAYS)
+    return (gaps.withColumn("part", F.explode(parts))
+            .select("asset_id", "symbol", F.greatest("first", F.date_sub(to_date, REQUEST_DAYS - 1)).alias("from_date"),
+                    to_date.alias("to_date"))
+            .select("*", (F.datediff("to_date", "from_date") + 1).alias("n_days"), epoch_day_seconds(F.col("to_date")).alias("to_ts")))
+
+
+def price_request_plan(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The API requests that would complete the price history up to the day of ``run_time``.
+
+    By default that is the time of the latest fetched page; without any page there is nothing to plan from.
+    """
+    pages = read_table(spark, source_dir, "price_pages")
+    latest = F.lit(run_time) if run_time else F.max("fetched_at")
+    until = pages.agg(F.to_date(latest)).first()[0]
+    return request_plan_frame(read_table(spark, source_dir, "assets"), price_history_frame(pages), until)
+
+
 def latest_bars(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The last ``k`` daily bars of each asset, ranked 1 for the latest.
 
