@@ -69,15 +69,18 @@ def merged_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_dumps(dump_rows(spark, source_dir))
 
 
-def merge_comments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge both dumps into one time-stamped corpus without repeated (time, body) pairs.
+def write_merged(merged: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write the corpus sorted by datetime with nulls last.
 
-    Written sorted by datetime with nulls last; body breaks ties so the range
-    partitioner can split a large group of untimed rows.
+    The body breaks ties, so the range partitioner can split a large group of untimed rows.
     """
-    merged = merged_comments(spark, source_dir)
     ordered = merged.orderBy(F.col("datetime").asc_nulls_last(), F.col("body").asc_nulls_last())
-    return runtime.write_and_read(ordered, runtime.output_path(spark, "merged_comments", output_dir))
+    return runtime.write_and_read(ordered, runtime.output_path(merged.sparkSession, "merged_comments", output_dir))
+
+
+def merge_comments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge both dumps into one time-stamped corpus without repeated (time, body) pairs."""
+    return write_merged(merged_comments(spark, source_dir), output_dir)
 
 
 def comment_dedup_loss(spark: SparkSession, source_dir: str) -> DataFrame:

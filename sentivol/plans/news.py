@@ -198,10 +198,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 _READ_NULL_TOKEN = "\u0000"
 
 
+def csv_read_options(**more: str) -> dict[str, str]:
+    return dict(CSV_OPTIONS, emptyValue="", nullValue=_READ_NULL_TOKEN, **more)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV written by ``write_csv`` with a declared schema; nulls and '' stay apart."""
-    read_options = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="", nullValue=_READ_NULL_TOKEN)
-    return spark.read.schema(schema).options(**read_options).csv(path)
+    return spark.read.schema(schema).options(**csv_read_options(mode="FAILFAST")).csv(path)
 
 
 def model_input_csv_handover(spark: SparkSession, source_dir: str,

@@ -53,9 +53,10 @@ def vendor_bars_frame(quotes: DataFrame) -> DataFrame:
                  .select("export_id", "symbol", "date", "open", "high", "low", "close", "volume"))
 
 
-def vendor_bars(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the vendor's string export; quarantine rows with a bad date or close, with the reason."""
-    typed = type_vendor_rows(read_table(spark, source_dir, "quote_exports")).cache()
+def write_vendor_bars(quotes: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write the typed bars, and a quarantine table of the rows with a bad date or close."""
+    spark = quotes.sparkSession
+    typed = type_vendor_rows(quotes).cache()
     quarantine = typed.filter(F.col("reason").isNotNull()).select(
         "export_id", "symbol", "raw_date", "raw_close", "reason")
     runtime.write_and_read(quarantine, runtime.output_path(spark, "vendor_quarantine", output_dir))
@@ -66,6 +67,11 @@ def vendor_bars(spark: SparkSession, source_dir: str, output_dir: str | None = N
     return out
 
 
+def vendor_bars(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type the vendor's string export; quarantine rows with a bad date or close, with the reason."""
+    return write_vendor_bars(read_table(spark, source_dir, "quote_exports"), output_dir)
+
+
 def price_cleaning_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per symbol: export rows read, kept and dropped, and how many had a bad date or close."""
     typed = type_vendor_rows(read_table(spark, source_dir, "quote_exports"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
-from sentivol.plans import comments, inference, prices, terms
+from sentivol.plans import comments, csv_imports, inference, prices, terms
 from sentivol.plans.panel import all_source_design_frame
 from sentivol.schemas import RAW_TABLES
 from sentivol.streaming import comments as streams
@@ -116,3 +117,13 @@ def _next_folder(spark, folder):
     for table in ("headlines", "assets"):
         spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{folder}/next/{table}.parquet")
     return f"{folder}/next"
+
+
+def test_csv_records_that_do_not_fit_are_set_aside(spark, out_dir):
+    os.makedirs(f"{out_dir}/csv")
+    with open(f"{out_dir}/csv/a.csv", "w", encoding="utf-8-sig", newline="") as f:
+        f.write('export_id,symbol,date,open,high,low,close,adj_close,volume\n1,A,2020-01-01,,,,"1,234.50",,\n'
+                '2,A,2020-01-02,1,1,1,2.5,,7\nx,A,2020-01-02,1,1,1,2.5,,7\n3,A\n')
+    assert [(r.export_id, r.close, r.volume) for r in csv_imports.import_vendor_quotes(spark, f"{out_dir}/csv", out_dir).collect()] == [(2, 2.5, 7)]
+    unfit = spark.read.parquet(f"{out_dir}/quote_exports_quarantine/*")
+    assert sorted(r[0].strip() for r in unfit.collect()) == ["3,A", "x,A,2020-01-02,1,1,1,2.5,,7"]
