@@ -78,7 +78,8 @@ def section_token_counts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     runtime.ship_package(spark)
     count = _count(spark.sparkContext.broadcast(read_ranks(vocabulary_file)))
     counted = docs.select("doc_id", count("text").alias("sections"))
-    return (counted.select("doc_id", F.posexplode("sections").alias("section", "found"))
+    # for a plain posexplode Spark adds a filter of empty arrays, which would encode every text twice
+    return (counted.select("doc_id", F.posexplode_outer("sections").alias("section", "found"))
             .select("doc_id", F.col("section").cast("long").alias("section"), "found.*"))
 
 
