@@ -2,7 +2,8 @@
 
 The first pass decides blocks on their own: parts that the markup names as
 menus, notices and the like, and blocks full of links, are boilerplate; long
-blocks with many stop words are text.  The second pass gives the remaining,
+blocks with many stop words are text.  Class and id names that call most of the
+page's running text boilerplate are names of wrappers around it and don't count.  The second pass gives the remaining,
 mostly short blocks the label of the nearest decided block in the same part
 of the page.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,6 +49,8 @@ _BOILERPLATE_NAMES = frozenset((
     "header masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
     "promoted promotion recommended related share sharing sidebar signup social sponsor sponsored subscribe teaser "
     "toolbar widget").split()) | _COMMENT_NAMES
+#: Parts with these names often hold more running text than a short article does.
+_WORDY_NAMES = _COMMENT_NAMES | {"consent", "cookie", "cookies", "gdpr"}
 _NAME = re.compile(r"[a-z]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -56,6 +60,7 @@ class Block:
     region: int           # the article or main part it lies in, 0 outside
     boilerplate: bool     # named so by the markup
     tag: str = ""
+    names: tuple[str, ...] = ()    # classes and ids that alone make it boilerplate
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
@@ -65,19 +70,30 @@ class Block:
 class _Blocks(HTMLParser):
     """Splits a page into blocks of text and notes the part of the page that each lies in."""
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[str] = frozenset()):
+        """``wrappers``: classes and ids that say nothing about what they hold."""
         super().__init__(convert_charrefs=True)
+        self.wrappers = sorted(wrappers, key=len, reverse=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []    # tag, boilerplate, skipped, region
+        # tag, boilerplate, skipped, region, and the names of a part that is boilerplate by its names alone
+        self.open: list[tuple[str, bool, bool, int, tuple[str, ...]]] = []
         self.links = self.regions = 0
         self.start_block()
 
-    def state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def state(self) -> tuple[bool, bool, int, tuple[str, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, 0, ())
 
     def start_block(self) -> None:
-        boilerplate, _, region = self.state()
-        self.blocks.append(Block(region, boilerplate, self.open[-1][0] if self.open else ""))
+        boilerplate, _, region, names = self.state()
+        self.blocks.append(Block(region, boilerplate, self.open[-1][0] if self.open else "", names))
+
+    def telling_words(self, name: str) -> set[str]:
+        """Words of a class or id, without a wrapper's name that it starts with."""
+        for wrapper in self.wrappers:
+            if name == wrapper or name.startswith((wrapper + "-", wrapper + "_")):
+                name = name[len(wrapper):]
+                break
+        return set(_NAME.findall(name))
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -90,22 +106,33 @@ class _Blocks(HTMLParser):
             while self.open and self.open[-1][0] in _CLOSED_BY_BLOCK:
                 self.open.pop()
             self.links = 0
-        boilerplate, skipped, region = self.state()
+        boilerplate, skipped, region, marks = self.state()
+        by_names = bool(marks) or not boilerplate
         values = {k: (v or "").lower() for k, v in attrs}
-        names = set(_NAME.findall(values.get("class", "") + " " + values.get("id", "")))
+        given = values.get("class", "") + " " + values.get("id", "")
+        names = set(_NAME.findall(given))
+        if self.wrappers and names:
+            names = set().union(*map(self.telling_words, given.split()))
         if tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody":
             named = self.open and any(t in ("nav", "aside", "footer") for t, *_ in self.open)
             if not region and not named and not names & _COMMENT_NAMES:
                 self.regions += 1
-                region, boilerplate = self.regions, False
-            boilerplate = boilerplate or bool(names & _COMMENT_NAMES)
+                region, boilerplate, by_names, marks = self.regions, False, True, ()
+            telling = names & _COMMENT_NAMES
         elif tag not in ("html", "body"):
-            own_names = names - {"header"} if region else names
-            boilerplate = (boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not region
-                           or values.get("role") in _BOILERPLATE_ROLES or bool(own_names & _BOILERPLATE_NAMES))
+            telling = (names - {"header"} if region else names) & _BOILERPLATE_NAMES
+            if tag in _BOILERPLATE_TAGS or tag == "header" and not region or values.get("role") in _BOILERPLATE_ROLES:
+                boilerplate, by_names = True, False
+        else:
+            telling = set()
+        boilerplate = boilerplate or bool(telling)
+        if not by_names:
+            marks = ()
+        elif telling:
+            marks += tuple(name for name in given.split() if self.telling_words(name) & telling)
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if tag in _BLOCKS or tag in _SKIPPED or boilerplate != self.state()[0] or hidden:
-            self.open.append((tag, boilerplate, skipped or tag in _SKIPPED or hidden, region))
+        if tag in _BLOCKS or tag in _SKIPPED or (boilerplate, marks) != self.state()[::3] or hidden:
+            self.open.append((tag, boilerplate, skipped or tag in _SKIPPED or hidden, region, marks))
             self.start_block()
 
     def handle_endtag(self, tag):
@@ -127,16 +154,40 @@ class _Blocks(HTMLParser):
                 self.blocks[-1].link_chars += len(data.strip())
 
 
+def _has_stop_words(text: str) -> bool:
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) > 0
+
+
+def _wrappers(blocks: list[Block]) -> frozenset[str]:
+    """Classes and ids that would make most of the page's running text boilerplate.
+
+    Those that are nothing but names of boilerplate, and those of parts that often hold much text, are
+    wrappers only if the page's main heading lies inside as well.
+    """
+    if sum(len(b.text) for b in blocks if b.names) < LONG_CHARS:
+        return frozenset()
+    total, held, titled = 0, Counter(), set()
+    for block in blocks:
+        if block.tag == "h1":
+            titled.update(block.names)
+        if ((block.names or not block.boilerplate) and block.link_chars <= LINK_SHARE * len(block.text)
+                and _has_stop_words(block.text)):
+            total += len(block.text)
+            held.update(dict.fromkeys(block.names, len(block.text)))
+    ambiguous = lambda words: words <= _BOILERPLATE_NAMES or words & _WORDY_NAMES
+    return frozenset(name for name, chars in held.items() if chars >= LONG_CHARS and 2 * chars > total
+                     and (name in titled or not ambiguous(set(_NAME.findall(name)))))
+
+
 def _decide(block: Block) -> None:
     """First pass: a label for the blocks that speak for themselves."""
     if block.boilerplate:
         block.good = False
     elif block.link_chars > LINK_SHARE * len(block.text) and (block.tag == "li" or not block.region):
         block.good = False
-    elif len(block.text) >= LONG_CHARS:
-        words = _WORD.findall(block.text.lower())
-        if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) > 0:
-            block.good = True
+    elif len(block.text) >= LONG_CHARS and _has_stop_words(block.text):
+        block.good = True
 
 
 def _inherit(blocks: list[Block]) -> None:
@@ -163,17 +214,23 @@ def _inherit(blocks: list[Block]) -> None:
             block.good = labels[k - 1] if before < after else labels[k]
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page: its text blocks in page order, one per line."""
-    parser = _Blocks()
-    parser.feed(html or "")
+def _text_blocks(html: str, wrappers: frozenset[str] = frozenset()) -> list[Block]:
+    parser = _Blocks(wrappers)
+    parser.feed(html)
     parser.close()
-    blocks = []
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
-        if block.text:
-            blocks.append(block)
-            _decide(block)
+    return [block for block in parser.blocks if block.text]
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page: its text blocks in page order, one per line."""
+    blocks = _text_blocks(html or "")
+    wrappers = _wrappers(blocks)
+    if wrappers:
+        blocks = _text_blocks(html, wrappers)
+    for block in blocks:
+        _decide(block)
     inside = sum(len(b.text) for b in blocks if b.region and b.good is not False)
     outside = sum(len(b.text) for b in blocks if not b.region and b.good)
     if inside and inside >= outside:    # the page marks its article, so the rest isn't part of it
