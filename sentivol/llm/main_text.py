@@ -38,6 +38,8 @@ _BLOCKS = frozenset((
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot "
     "th thead title tr ul").split())
 _SKIPPED = frozenset("script style template noscript iframe svg math object select textarea button head title".split())
+#: Elements that may lie in a page's head; any other one ends it.
+_IN_HEAD = frozenset("script style template noscript title".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _CLOSED_BY_BLOCK = _HEADINGS | {"p"}
@@ -95,6 +97,16 @@ class _Blocks(HTMLParser):
                 break
         return set(_NAME.findall(name))
 
+    def leave_head(self, tag: str) -> None:
+        """Close a head that the page leaves open before ``tag``."""
+        if tag == "body":
+            at = next((k for k, part in enumerate(self.open) if part[0] == "head"), None)
+        else:
+            at = len(self.open) - 1 if self.open and self.open[-1][0] == "head" and tag not in _IN_HEAD else None
+        if at is not None:
+            del self.open[at:]
+            self.start_block()
+
     def handle_starttag(self, tag, attrs):
         if tag == "a":
             self.links += 1
@@ -102,6 +114,7 @@ class _Blocks(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID:
             return
+        self.leave_head(tag)
         if tag in _BLOCKS:
             while self.open and self.open[-1][0] in _CLOSED_BY_BLOCK:
                 self.open.pop()
@@ -148,6 +161,8 @@ class _Blocks(HTMLParser):
                 self.start_block()
 
     def handle_data(self, data):
+        if data.strip():
+            self.leave_head("")
         if not self.state()[1]:
             self.blocks[-1].parts.append(data)
             if self.links:

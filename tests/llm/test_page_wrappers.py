@@ -25,3 +25,10 @@ def test_wrappers_named_like_boilerplate_keep_their_article(page):
 def test_long_comments_and_notices_stay_out():
     for name in ("comment-body", "cookie-law-info", "sidebar"):
         assert main_text(f'<article><h1>Title</h1><p>{LONG}</p><div class="{name}"><p>{LONG * 4}</p></div></article>') == f"Title\n{TEXT}"
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body><div>"])
+def test_an_open_head_ends_where_the_page_begins(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}<h1>Title</h1><p>{LONG}</p>"
+    assert main_text(page) == f"Title\n{TEXT}"
+    assert main_text(f"<head><title>T</title>{LONG}") == TEXT
