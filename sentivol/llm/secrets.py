@@ -3,7 +3,8 @@
 Assignments, access key ids and long hex strings are found by their form.
 Runs of base64 or hex are decoded as well, and reported only if the bytes are
 what they claim: nested lengths that add up in a private key, the fields of
-an SSH key, or the header of a signed token.
+an SSH key, or the header of a signed token.  Encoded lines may be indented, joined by
+blanks or by escaped line breaks, and a whole key file may be encoded once more.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Encoded DER sequences start with M, encoded SSH keys with AAAA or b3Bl; lines may break inside.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-Za-z0-9]|AAAA|b3Bl)[A-Za-z0-9+/]{20,}"
-                     r"(?:\r?\n[A-Za-z0-9+/]{60,76})*(\r?\n[A-Za-z0-9+/]{1,76})?={0,2}")
+#: Encoded DER sequences start with M, SSH keys with b3Bl and key files with LS0t, also after an escaped line break.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[A-Za-z0-9]|b3Bl|LS0t)[A-Za-z0-9+/]{20,}")
+_GAP = r"(?:\s|\\+[nrt])"
+_LINE = re.compile(_GAP + r"*+([A-Za-z0-9+/]+)")
+#: Lines of a key whose fields don't tell where it ends.
+_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_GAP}++[A-Za-z0-9+/]{{60,76}})*(?:\s*[\r\n]\s*[A-Za-z0-9+/]{{1,76}})?")
+_KEY_FILE_END = re.compile(rb"-----END [A-Z0-9 ]+-----\s*")
+_BASE64_CHAR, _PADDING = re.compile(r"[A-Za-z0-9+/]"), re.compile(r"={0,2}")
+_SSH_MAGIC = b"openssh-key-v1\0"
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 
@@ -73,12 +80,34 @@ def is_private_key(data: bytes) -> bool:
     return numbers or wrapped or curve
 
 
+def _der_size(data: bytes) -> int:
+    """Bytes of the private key that starts like ``data``, by its own length; 0 if it's none."""
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    content = 2 + n
+    if data[0] != 0x30 or n > 4 or data[content:content + 2] != b"\x02\x01" or data[content + 2] > 1:
+        return 0
+    return content + (int.from_bytes(data[2:content], "big") if n else data[1])
+
+
+def _ssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key at the start of ``data``, by its fields; 0 if it is cut off."""
+    at = len(_SSH_MAGIC)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    keys = int.from_bytes(data[at:at + 4], "big")
+    at += 4
+    for _ in range(keys + 1):    # public keys, and the part with all private ones
+        if at + 4 > len(data):
+            return 0
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if at <= len(data) else 0
+
+
 def is_ssh_private_key(data: bytes) -> bool:
     """Whether ``data`` has the fields of an OpenSSH private key, each with a length that fits."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(_SSH_MAGIC):
         return False
-    at = len(magic)
+    at = len(_SSH_MAGIC)
     for _ in range(3):    # cipher, key derivation and its options
         if at + 4 > len(data):
             return False
@@ -94,6 +123,49 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _encoded(text: str, at: int, size: float) -> tuple[str, int]:
+    """Up to ``size`` base64 characters from ``at`` on, without what breaks their lines, and where they end."""
+    parts = []
+    while size > 0 and (line := _LINE.match(text, at)):
+        part = line[1] if len(line[1]) <= size else line[1][:int(size)]
+        parts.append(part)
+        size -= len(part)
+        at = line.start(1) + len(part)
+    return "".join(parts), at
+
+
+def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the base64 private keys in ``text``, and of encoded files that hold one."""
+    found, done = [], 0
+    for m in _BASE64.finditer(text):
+        start = m.start()
+        if start < done:
+            continue
+        head, kind = _decoded(m[0][:20]), None
+        if head[0] == 0x30:
+            size = _der_size(head)
+            chars, end = _encoded(text, start, -(-4 * size // 3))
+            if size and not _BASE64_CHAR.match(text, end) and is_private_key(_decoded(chars)):
+                kind = 3
+        elif head.startswith((_SSH_MAGIC[:15], b"-----BEGIN ")):
+            chars, end = _encoded(text, start, float("inf"))
+            data = _decoded(chars[:len(chars) // 4 * 4] if len(chars) % 4 == 1 else chars)
+            if head.startswith(b"-"):
+                ends = [e.end() for e in _KEY_FILE_END.finditer(data)]
+                size = ends[-1] if ends else 0
+                inner = _encoded_keys(data[:size or None].decode("latin-1"))
+                kind = inner[0][1] if inner else None
+            elif is_ssh_private_key(data):
+                size, kind = _ssh_size(data), 4
+                end = end if size else _LINES.match(text, start).end()
+            if size:
+                done = end = _encoded(text, start, -(-4 * size // 3))[1]
+        if kind is not None:
+            done = _PADDING.match(text, end).end()
+            found.append((start, kind, done))
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token is a header that names a signature algorithm."""
     header, payload, signature = text.split(".", 2)
@@ -114,12 +186,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    for m in _BASE64.finditer(text):
-        for end in (m.end(), m.start(1)):    # the short last line may be ordinary text
-            data = _decoded(text[m.start():end]) if end > 0 else b""
-            if is_private_key(data) or is_ssh_private_key(data):
-                found.append((m.start(), 3 if data[0] == 0x30 else 4, end))
-                break
+    found += _encoded_keys(text)
     for m in _HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append((m.start(), 3, m.end()))
