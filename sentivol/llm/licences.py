@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -13,30 +14,83 @@ from pyspark.sql import functions as F
 from sentivol import runtime
 from sentivol.sources.tables import table_path
 
-#: Notices as their licences recommend them, and the short forms in common use.
-TEMPLATES = {
+def _gnu(licence: str, version: str, date: str) -> tuple[str, ...]:
+    """Notices of a GNU licence, and the head of its text."""
+    terms = (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} "
+             "Public License ")
+    return (f"This work is licensed under the GNU {licence} Public License, version {version}.",
+            f"{terms}as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version.",
+            f"{terms}version {version} as published by the Free Software Foundation.",
+            f"GNU {licence} Public License Version {version}, {date}")
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    scopes = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    return {f"CC-{kind}-{version}": (
+        f"Licensed under CC {kind} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+        for kind, name in kinds.items() for version, scope in scopes.items()}
+
+
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+              "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+              "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+              "materials provided with the distribution. ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+#: It follows the last condition, so it tells how many there are.
+_BSD_END = "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties"
+
+#: Notices as their licences recommend them, the short forms in common use, and telling parts of the licences' texts.
+TEMPLATES = _creative_commons() | {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_START + _BSD_END),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.", _BSD_START + "3. " + _BSD_NAMES + _BSD_END,
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    "BSD-4-Clause": (
+        _BSD_START + "3. All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the organization. 4. " + _BSD_NAMES + _BSD_END,),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work.",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "ISC": (
+        "Released under the ISC License.", "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "MIT": (
         "Released under the MIT License.", "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so"),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License 2.0.", "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions",),
 }
 LEAST_DICE = 0.8
 
@@ -86,7 +140,10 @@ class LicenceMatcher:
             shortest, longest = size * self.least / (2 - self.least), size * (2 - self.least) / self.least
             if len(at) < shortest:
                 continue
-            for i, start in enumerate(at):
+            least = math.ceil(shortest)    # so many pairs of the template lie in any stretch that reaches the coefficient
+            for i, start in enumerate(at[:len(at) - least + 1]):
+                if at[i + least - 1] - start >= longest:
+                    continue
                 left, both = pairs.copy(), 0
                 for end in at[i:]:
                     n = end - start + 1
