@@ -3,7 +3,8 @@
 Each vector keeps a bounded number of edges.  They are chosen by robust
 pruning: of the vectors that a search finds near it, the nearest is kept and all those are dropped that lie much
 nearer to the kept one.  So some long edges survive, and a search that follows the
-nearest open vectors from a fixed start gets everywhere.
+nearest open vectors from a fixed start gets everywhere.  Vectors that no such path
+reaches in the end, as may happen among near copies, get an edge of their own.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def robust_prune(vectors: np.ndarray, owners: np.ndarray, near: np.ndarray) -> n
     distance = np.where((near == _NONE) | (near == owners[:, None]), np.inf, np.einsum("qcd,qcd->qc", gaps, gaps))
     order = np.argsort(distance, axis=1, kind="stable")
     near, distance = np.take_along_axis(near, order, 1), np.take_along_axis(distance, order, 1)
-    candidates = vectors[near]
+    candidates = np.take_along_axis(gaps, order[:, :, None], 1)    # seen from the owner, so near copies differ exactly
     norms = np.einsum("qcd,qcd->qc", candidates, candidates)
     kept = np.full((len(owners), DEGREE), _NONE)
     rows = np.arange(len(owners))
@@ -90,10 +91,43 @@ def _link_back(vectors: np.ndarray, graph: np.ndarray, added: np.ndarray) -> Non
         graph[owners[part]] = robust_prune(vectors, owners[part], np.hstack((graph[owners[part]], incoming[part])))
 
 
+def _nearest_within(vectors: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """For each of the new vectors, the nearest others of them."""
+    own = vectors[added] - vectors[added].mean(axis=0)
+    norms = np.einsum("ed,ed->e", own, own)
+    distance = norms[:, None] + norms - 2 * own @ own.T
+    np.fill_diagonal(distance, np.inf)
+    n = min(DEGREE, len(added) - 1)
+    return added[np.argpartition(distance, n, axis=1)[:, :n]]
+
+
+def _reach(graph: np.ndarray, reached: np.ndarray, start: int) -> None:
+    """Mark all that can be reached from ``start``; the last place of ``reached`` is true and stands for no edge."""
+    found = np.array([start])
+    while len(found):
+        reached[found] = True
+        found = np.unique(graph[found])
+        found = found[~reached[found]]
+
+
+def _link_unreached(vectors: np.ndarray, graph: np.ndarray, start: int) -> np.ndarray:
+    """``graph`` with one more edge per vector, used where a vector can't be reached from ``start`` without it."""
+    graph = np.hstack((graph, np.full((len(graph), 1), _NONE)))
+    reached = np.append(np.zeros(len(graph), bool), True)
+    _reach(graph, reached, start)
+    for left in np.flatnonzero(~reached):
+        if not reached[left]:
+            free = np.flatnonzero(reached[:-1] & (graph[:, -1] == _NONE))
+            graph[free[((vectors[free] - vectors[left]) ** 2).sum(axis=1).argmin()], -1] = left
+            _reach(graph, reached, left)
+    return graph
+
+
 def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
     """Edges of every vector (-1: none) and the vector where searches start.
 
     ``vectors`` must differ from each other.  They enter in the order given, in batches that double with the graph.
+    Every vector can be reached from the start.
     """
     start = int(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1).argmin())
     graph = np.full((len(vectors), DEGREE), _NONE)
@@ -102,7 +136,7 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
     while done < len(order):
         added = order[done:done + min(done, 1024)]
         near, _ = beam_search(vectors, graph, start, vectors[added], BUILD_WIDTH)
-        graph[added] = robust_prune(vectors, added, near)
+        graph[added] = robust_prune(vectors, added, np.hstack((near, _nearest_within(vectors, added))))
         _link_back(vectors, graph, added)
         done += len(added)
-    return graph, start
+    return _link_unreached(vectors, graph, start), start
