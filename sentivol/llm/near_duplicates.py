@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every distinct shingle set is sketched once: the minima of many hash
-permutations give band keys that propose candidates, and the two low bits of
-each minimum are packed into bit planes.  Bit counts over the planes,
+permutations give band keys that propose candidates, and two bits of each minimum's
+hash are packed into bit planes.  Bit counts over the planes,
 corrected for chance agreement, discard most candidates inside the join.  The
 remaining pairs are confirmed on their whole shingle sets.
 
@@ -33,6 +33,8 @@ from sentivol.sources.tables import table_path
 BAND_ROWS, BANDS = 6, 45
 #: How far the estimate of a pair may lie under the threshold: over four standard deviations.
 ESTIMATE_SLACK = 0.13
+#: Smaller sets are compared whole at once: that is cheap, and their minima vary more than the slack allows for.
+ESTIMATED_SIZE = 40
 _PLANE_LONGS = -(-BAND_ROWS * BANDS // 64)
 
 _PERMUTATIONS = mix(np.arange(1, 2 * BAND_ROWS * BANDS + 1, dtype=np.uint64) << np.uint64(20))
@@ -57,7 +59,11 @@ def band_keys(low: np.ndarray) -> np.ndarray:
 
 
 def bit_planes(low: np.ndarray) -> np.ndarray:
-    """The lowest bits of all minima, packed, followed by the second lowest bits."""
+    """The lowest bits of all minima's hashes, packed, followed by the second lowest bits.
+
+    The minima's own low bits depend on few bits of the shingles, so those of small sets agree too often or too rarely.
+    """
+    low = mix(low.astype(np.uint64))
     bits = np.zeros((2, _PLANE_LONGS * 64), np.uint8)
     bits[0, :len(low)], bits[1, :len(low)] = low & 1, low >> 1 & 1
     return np.packbits(bits).view(np.uint64)
@@ -109,10 +115,11 @@ def _shingle_sets(size: int):
 def _linked(percent: int) -> Column:
     """Whether two sets are similar enough.
 
-    Sizes and bit counts discard most pairs, and the whole sets decide on the others.
+    Sizes, and bit counts of all but small sets, discard most pairs, and the whole sets decide on the others.
     """
     sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    estimate = estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= percent / 100 - ESTIMATE_SLACK
+    estimate = ((F.least("size_a", "size_b") < ESTIMATED_SIZE)
+                | (estimated_similarity(F.col("planes_a"), F.col("planes_b")) >= percent / 100 - ESTIMATE_SLACK))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return sizes & estimate & (100 * both >= percent * (F.col("size_a") + F.col("size_b") - both))
 
