@@ -26,9 +26,9 @@ from sentivol.sources.tables import table_path
 
 #: Labelled documents that teach: all, or a pseudorandom sample of about so many.
 LABELLED_ROWS = 200_000
-#: A word, or the start of words, counts if it occurs in this share of the toxic documents.  At most
-#: (features of an average document / share) can, so the table of scores has a bound at any corpus size.
-LEAST_SHARE = 0.002
+#: A word, or the start of words, counts if it occurs in so many toxic documents, however many there are.
+#: The sample of labelled documents bounds the table of scores.
+LEAST_DOCUMENTS = 3
 #: A feature must occur beside so many different words (of 64 groups), or it comes from copies of one text.
 LEAST_CONTEXTS = 6
 #: Weight of the corpus frequencies against the labelled counts, in features.
@@ -174,10 +174,9 @@ def learn_word_scores(texts: DataFrame) -> WordScores:
     """Word scores from all rows of ``texts`` (``text`` as bytes, ``toxic`` 0, 1 or null)."""
     spark = texts.sparkSession
     docs = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
-    least = max(3, math.ceil(LEAST_SHARE * docs.get(1, 0)))
     common = (texts.filter("toxic = 1").mapInArrow(_contexts, "feature long, n long, contexts long")
               .groupBy("feature").agg(F.sum("n").alias("n"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
-              .filter((F.col("n") >= least) & (F.col("contexts") >= LEAST_CONTEXTS)).select("feature").toPandas())
+              .filter((F.col("n") >= LEAST_DOCUMENTS) & (F.col("contexts") >= LEAST_CONTEXTS)).select("feature").toPandas())
     known = np.sort(common["feature"].to_numpy(np.int64).view(np.uint64))
     if not len(known) or not docs.get(0):
         return WordScores(np.empty(0, np.uint64), np.empty(0))
