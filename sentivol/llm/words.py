@@ -6,9 +6,12 @@ bytes alone, so counts, sets and matches of words from different tasks agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -83,3 +86,46 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         runs = runs * _MIX_1 + words[k:k + len(runs)]
     return mix(runs + np.uint64(size))
+
+
+#: Bytes that are hashed at a time, whatever the length of a text.
+CHUNK_BYTES = 2_000_000
+
+
+def batch_word_spans(texts: pa.Array, word_bytes: np.ndarray
+                     ) -> Iterator[tuple[np.ndarray, bytes, np.ndarray, np.ndarray]]:
+    """Words of a batch of binary texts: the row of each, a chunk of text, and first and end byte in it.
+
+    A chunk holds about ``CHUNK_BYTES``, so one very long text takes no more memory than many
+    short ones.  It ends with a text or, within a longer one, between words, at places that depend on that text
+    alone.  Null texts have no words.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    if not len(texts) or not data:
+        return
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)
+    at, size = int(offsets[0]), CHUNK_BYTES
+    while at < offsets[-1]:
+        end = int(offsets[np.searchsorted(offsets, at + size, "right") - 1])
+        if end <= at:    # within a long text
+            gaps = np.flatnonzero(~word_bytes[data[at:at + size]])
+            if not len(gaps):
+                size *= 2
+                continue
+            end = at + int(gaps[-1]) + 1
+        inside = np.concatenate(([False], word_bytes[data[at:end]], [False]))
+        first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+        borders = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, end, "left")] - at
+        first[borders] = inside[1:-1][borders]
+        last[borders - 1] = inside[1:-1][borders - 1]
+        starts = np.flatnonzero(first)
+        yield (np.searchsorted(offsets, at + starts, "right") - 1, data[at:end].tobytes(), starts, np.flatnonzero(last) + 1)
+        at, size = end, CHUNK_BYTES
+
+
+def batch_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and hash of every word of a batch of binary texts, in order and in chunks, with A-Z lower-cased."""
+    for rows, text, starts, ends in batch_word_spans(texts, word_bytes):
+        yield rows, span_hashes(text.lower(), starts, ends)
