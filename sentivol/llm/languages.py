@@ -26,13 +26,15 @@ from sentivol.llm.words import batch_word_spans, byte_table, mix, span_hashes, w
 from sentivol.sources.tables import table_path
 
 #: Documents of a language that teach: all, or a pseudorandom sample of about so many.
-TEACHING_DOCUMENTS = 2_000
+TEACHING_DOCUMENTS = 1_000
 #: Stretches taken from each, spread over the whole text, their words, and how many make one chain.
 STRETCHES, STRETCH_WORDS, CHAIN_STRETCHES = 4, 24, 4
 #: A word is in the lexicon of a language if so many documents hold it, and this share of them is in the language.
 LEXICON_DOCUMENTS, LEXICON_SHARE = 3, 0.8
 #: Weights for hashed features, shards fitted in parallel, rounds, and least updates of the weights in a round.
-BUCKETS, SHARDS, ROUNDS, LEAST_UPDATES = 1 << 16, 8, 4, 40
+BUCKETS, SHARDS, ROUNDS, LEAST_UPDATES = 1 << 16, 6, 4, 40
+#: Parts in which the shards' weights are averaged.
+PARTS = 16
 #: Words of one update, size of its first steps, and pull of unused weights towards 0.
 UPDATE_WORDS, STEP, DECAY = 4_000, 0.2, 1e-4
 #: The language of texts without letters.
@@ -43,55 +45,66 @@ _LETTERS = byte_table(b for b in range(256) if b > 127 or chr(b).isalpha())
 _LETTER_RUNS = r"[a-z\x{80}-\x{10FFFF}]+"
 
 
-def chain_probabilities(emissions: np.ndarray, starts: np.ndarray, first: np.ndarray,
-                        transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of every word's label, and expected number of each transition.
+def _scaled(numbers: np.ndarray, axes: int | tuple[int, ...]) -> np.ndarray:
+    return numbers / numbers.sum(axis=axes, keepdims=True)
+
+
+@dataclass
+class ChainMessages:
+    """What the words before and after each word say about its label, by forward-backward.
 
     ``emissions`` (words by labels) and ``transitions`` are factors over 0;
     ``starts`` marks words that begin a chain, where the factors ``first`` apply.
-
-    The words are cut into blocks that are worked through side by side.  What a
-    block does to each label that may come in is worked out first; so the messages between
-    blocks are exact, and one long text needs no longer than many short ones.
     """
-    n, labels = emissions.shape
-    width = int(np.ceil(np.sqrt(n)))
-    blocks = -(-n // width)
-    padded = np.ones((blocks * width, labels))
-    padded[:n] = emissions / emissions.max(axis=1, keepdims=True)
-    begins = np.ones(blocks * width, bool)
-    begins[:n] = starts
-    padded, begins = padded.reshape(blocks, width, labels), begins.reshape(blocks, width)
-    scaled = lambda x, axes: x / x.sum(axis=axes, keepdims=True)
-
-    def forward(messages: np.ndarray, t: int) -> np.ndarray:
-        moved = np.where(begins[:, t, None, None], messages.sum(axis=2, keepdims=True) * first, messages @ transitions)
-        return moved * padded[:, t, None]
-
-    def backward(messages: np.ndarray, t: int) -> np.ndarray:
-        ahead = messages * padded[:, t]
-        return scaled(np.where(begins[:, t, None], (ahead @ first)[:, None], ahead @ transitions.T), 1)
-
-    through = np.broadcast_to(np.eye(labels), (blocks, labels, labels))
-    for t in range(width):
-        through = scaled(forward(through, t), (1, 2))
-    left, right = np.full((blocks, labels), 1 / labels), np.full((blocks, labels), 1 / labels)
-    for k in range(1, blocks):
-        left[k] = scaled(left[k - 1] @ through[k - 1], 0)
-        right[-k - 1] = scaled(through[-k] @ right[-k], 0)
-    ahead, behind = np.empty_like(padded), np.empty_like(padded)
-    before = np.empty_like(padded)
-    for t in range(width):
-        before[:, t] = left
-        left = scaled(forward(left[:, None], t)[:, 0], 1)
-        ahead[:, t] = left
-    for t in range(width - 1, -1, -1):
-        behind[:, t] = right
-        right = backward(right, t)
-    flat = lambda x: x.reshape(-1, labels)[:n]
-    pairs = flat(before)[:, :, None] * transitions * (flat(padded) * flat(behind))[:, None]
-    pairs = scaled(pairs[~starts], (1, 2)).sum(axis=0)
-    return scaled(flat(ahead) * flat(behind), 1), pairs
+
+    before: np.ndarray       # labels of the word before
+    ahead: np.ndarray        # labels of the word, given all up to it
+    behind: np.ndarray       # how well each label goes with all after it
+    emissions: np.ndarray
+
+    @classmethod
+    def of(cls, emissions: np.ndarray, starts: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> ChainMessages:
+        """Pass the messages in blocks of words that are worked through side by side.
+
+        What a block does to each label that may come in is worked out first; so the messages between
+        blocks are exact, and one long text needs no longer than many short ones.
+        """
+        n, labels = emissions.shape
+        width = int(np.ceil(np.sqrt(n)))
+        blocks = -(-n // width)
+        padded, begins = np.ones((blocks * width, labels)), np.ones(blocks * width, bool)
+        padded[:n], begins[:n] = emissions / emissions.max(axis=1, keepdims=True), starts
+        padded, begins = padded.reshape(blocks, width, labels), begins.reshape(blocks, width)
+
+        def forward(messages: np.ndarray, t: int) -> np.ndarray:
+            moved = np.where(begins[:, t, None, None], messages.sum(axis=2, keepdims=True) * first, messages @ transitions)
+            return moved * padded[:, t, None]
+
+        through = np.broadcast_to(np.eye(labels), (blocks, labels, labels))
+        for t in range(width):
+            through = _scaled(forward(through, t), (1, 2))
+        left, right = np.full((blocks, labels), 1 / labels), np.full((blocks, labels), 1 / labels)
+        for k in range(1, blocks):
+            left[k] = _scaled(left[k - 1] @ through[k - 1], 0)
+            right[-k - 1] = _scaled(through[-k] @ right[-k], 0)
+        before, ahead, behind = (np.empty_like(padded) for _ in range(3))
+        for t in range(width):
+            before[:, t] = left
+            ahead[:, t] = left = _scaled(forward(left[:, None], t)[:, 0], 1)
+        for t in range(width - 1, -1, -1):
+            behind[:, t] = right
+            right = right * padded[:, t]
+            right = _scaled(np.where(begins[:, t, None], (right @ first)[:, None], right @ transitions.T), 1)
+        return cls(*(x.reshape(-1, labels)[:n] for x in (before, ahead, behind, padded)))
+
+    def probabilities(self) -> np.ndarray:
+        """Probability of each label for each word."""
+        return _scaled(self.ahead * self.behind, 1)
+
+    def moves(self, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """Expected number of each transition."""
+        onward = (self.emissions * self.behind)[~starts]
+        return _scaled(self.before[~starts][:, :, None] * transitions * onward[:, None], (1, 2)).sum(axis=0)
 
 
 @dataclass
@@ -129,6 +142,12 @@ class LanguageModel:
         return cls(languages, lexicon, lexicon_language, np.zeros((BUCKETS + n + 1, n), np.float32),
                    np.zeros((n, n)), np.zeros(n))
 
+    def with_numbers(self, numbers: np.ndarray) -> LanguageModel:
+        """The same model with other weights, transitions and first factors, given in a row."""
+        n = len(self.languages)
+        weights, transitions, first = np.split(numbers, [self.weights.size, self.weights.size + n * n])
+        return replace(self, weights=weights.reshape(-1, n), transitions=transitions.reshape(n, n), first=first)
+
     def features(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> Features:
         """Features of words of a lower-cased text."""
         words = span_hashes(text, starts, ends)
@@ -149,15 +168,15 @@ class LanguageModel:
             at + 2 < end, data[at + 2], np.uint64(0))
         return Features(np.stack(fixed, axis=1).astype(np.int64), (mix(grams) % np.uint64(BUCKETS)).astype(np.int64), first)
 
-    def probabilities(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def messages(self, scores: np.ndarray, starts: np.ndarray) -> ChainMessages:
         scores = scores.astype(np.float64) - scores.max(axis=1, keepdims=True)
-        return chain_probabilities(np.exp(np.maximum(scores, -30)), starts, np.exp(self.first), np.exp(self.transitions))
+        return ChainMessages.of(np.exp(np.maximum(scores, -30)), starts, np.exp(self.first), np.exp(self.transitions))
 
     def label_words(self, text: bytes, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Probability of each language for each word; every row is a chain."""
         words, index, places = np.unique(span_hashes(text, starts, ends), return_index=True, return_inverse=True)
         scores = self.features(text, starts[index], ends[index]).sums(self.weights)[places.ravel()]
-        return self.probabilities(scores, np.concatenate(([True], rows[1:] != rows[:-1])))[0]
+        return self.messages(scores, np.concatenate(([True], rows[1:] != rows[:-1]))).probabilities()
 
 
 def _fit_shard(shared):
@@ -174,27 +193,34 @@ def _fit_shard(shared):
         chains = np.append(np.flatnonzero(begins), len(label))
         cuts = np.append(chains[:-1][np.unique(chains[:-1] // UPDATE_WORDS, return_index=True)[1]], len(label))
         parts = [(slice(a, b), model.features(text, starts[a:b], ends[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-        values = [model.weights.astype(np.float64), model.transitions.copy(), model.first.copy()]
+        values = [v.astype(np.float64) for v in (model.weights, model.transitions, model.first)]
         squares = [np.full(v.shape, 1e-2) for v in values]
         every = np.eye(len(model.languages))
         for _ in range(-(-LEAST_UPDATES // len(parts))):
             for part, features in parts:
                 now = replace(model, weights=values[0], transitions=values[1], first=values[2])
-                likely, pairs = now.probabilities(features.sums(values[0]), begins[part])
+                messages = now.messages(features.sums(values[0]), begins[part])
+                likely, expected = messages.probabilities(), messages.moves(begins[part], np.exp(values[1]))
                 true = every[label[part]]
                 follows = ~begins[part][1:]
                 moves = true[:-1][follows].T @ true[1:][follows]
-                slopes = [features.gradient(true - likely, len(values[0])), moves - pairs,
+                slopes = [features.gradient(true - likely, len(values[0])), moves - expected,
                           (true - likely)[begins[part]].sum(axis=0)]
                 for value, square, slope in zip(values, squares, slopes):
                     slope = slope - DECAY * value
                     square += slope ** 2
                     value += STEP * slope / np.sqrt(square)
-        return pd.DataFrame({"weights": [values[0].astype(np.float32).tobytes()], "transitions": [values[1].tobytes()],
-                             "first": [values[2].tobytes()]})
+        parts = np.array_split(np.concatenate([v.ravel() for v in values]).astype(np.float32), PARTS)
+        return pd.DataFrame({"part": range(PARTS), "shard": shard["shard"].iloc[0], "numbers": [p.tobytes() for p in parts]})
     return fit
 
 
+def _mean(of_part: pd.DataFrame) -> pd.DataFrame:
+    """Mean of one part of the shards' numbers."""
+    numbers = np.stack([np.frombuffer(n, np.float32) for n in of_part.sort_values("shard")["numbers"]]).mean(axis=0)
+    return pd.DataFrame({"part": of_part["part"].iloc[:1], "numbers": [numbers.astype(np.float32).tobytes()]})
+
+
 def _teaching_stretches(labelled: DataFrame, languages: dict[str, int]) -> tuple[DataFrame, DataFrame]:
     """Words of the documents that teach, as whole lists and in stretches."""
     names = sorted(languages)
@@ -216,6 +242,7 @@ def _teaching_stretches(labelled: DataFrame, languages: dict[str, int]) -> tuple
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model of the languages in ``labelled`` (``text`` and ``lang``, without nulls)."""
     spark = labelled.sparkSession
+    runtime.ship_package(spark)
     languages = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not languages:
         return LanguageModel.untrained([], np.empty(0, np.uint64), np.empty(0, np.int64))
@@ -237,14 +264,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     shards = min(SHARDS, sum(sizes.values()) // 200 + 1)
     stretches = saved(stretches.withColumn("shard", F.pmod("place", F.lit(shards))), "teaching_stretches")
     for _ in range(ROUNDS):
-        fitted = (stretches.repartition(shards, "shard").groupBy("shard")
-                  .applyInPandas(_fit_shard(spark.sparkContext.broadcast(model)), "weights binary, transitions binary, first binary"))
-        sums, n = [np.zeros(x.shape) for x in (model.weights, model.transitions, model.first)], 0
-        for row in fitted.toLocalIterator():
-            for total, value, kind in zip(sums, row, (np.float32, np.float64, np.float64)):
-                total += np.frombuffer(value, kind).reshape(total.shape)
-            n += 1
-        model = replace(model, weights=(sums[0] / n).astype(np.float32), transitions=sums[1] / n, first=sums[2] / n)
+        fitted = stretches.groupBy("shard").applyInPandas(_fit_shard(spark.sparkContext.broadcast(model)),
+                                                          "part int, shard long, numbers binary")
+        parts = fitted.groupBy("part").applyInPandas(_mean, "part int, numbers binary").collect()
+        model = model.with_numbers(np.frombuffer(b"".join(p.numbers for p in sorted(parts)), np.float32))
     return model
 
 
@@ -289,7 +312,6 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, column: str) -> Dat
     language ``und``, a share of 0 and no runs, and so have all texts if nothing teaches.
     """
     spark = docs.sparkSession
-    runtime.ship_package(spark)
     model = learn_languages(labelled.select("text", "lang").filter("text is not null and lang is not null"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:

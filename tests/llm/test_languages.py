@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from sentivol.llm.languages import chain_probabilities, identify_languages
+from sentivol.llm.languages import ChainMessages, identify_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne", "sa"], "bb": ["sch", "ör", "gg", "unt", "eck", "wü"]}
 
@@ -29,8 +29,9 @@ def test_chain_probabilities_equal_the_sum_over_all_paths():
             words[t, s] += weight
             if not starts[t]:
                 pairs[path[t - 1], s] += weight
-    likely, moves = chain_probabilities(emissions, starts, first, transitions)
-    assert np.allclose(likely, words / total) and np.allclose(moves, pairs / total)
+    messages = ChainMessages.of(emissions, starts, first, transitions)
+    assert np.allclose(messages.probabilities(), words / total)
+    assert np.allclose(messages.moves(starts, transitions), pairs / total)
 
 
 def test_switched_text_is_labelled_word_by_word(spark):
