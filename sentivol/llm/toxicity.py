@@ -51,47 +51,54 @@ def _features(text: bytes | None) -> np.ndarray:
     return np.array(rows)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per feature, the documents that hold it and a bit for each group of words that follow it."""
+def _labelled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature, the clean and toxic documents that hold it and a bit for each group of words beside it in toxic ones.
+
+    Feature 0 counts the features of all documents of a kind.
+    """
     for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):    # bounds the memory
-        features, bits = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-        for text in batch.column("text").to_pylist():
+        features, bits, kinds = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             of_text = _features(text)
-            beside = np.uint64(1) << (np.roll(of_text[0], -1) >> np.uint64(58))
             own, at = np.unique(of_text, return_inverse=True)
             mask = np.zeros(len(own), np.uint64)
-            np.bitwise_or.at(mask, at.ravel(), np.tile(beside, len(of_text)))
+            if toxic:
+                beside = np.uint64(1) << (np.roll(of_text[0], -1) >> np.uint64(58))
+                np.bitwise_or.at(mask, at.ravel(), np.tile(beside, len(of_text)))
             features.append(own)
             bits.append(mask)
-        features, bits = np.concatenate(features), np.concatenate(bits)
+            kinds.append(np.full(len(own), toxic))
+        features, bits, kinds = np.concatenate(features), np.concatenate(bits), np.concatenate(kinds)
         order = np.argsort(features, kind="stable")
         own, first, n = np.unique(features[order], return_index=True, return_counts=True)
+        toxic = np.add.reduceat(kinds[order], first) if len(own) else n
         bits = np.bitwise_or.reduceat(bits[order], first) if len(own) else bits
-        yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n.astype(np.int64)),
-                                          pa.array(bits.view(np.int64))], ["feature", "n", "contexts"])
+        columns = np.append(own, np.uint64(0)), np.append(n - toxic, (n - toxic).sum()), np.append(toxic, toxic.sum()), np.append(bits, np.uint64(0))
+        yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["feature", "clean", "toxic", "contexts"])
 
 
 def _document_counts(known):
-    """Documents of each kind that hold a known feature.
-
-    The last row, under feature 0, counts the features of all documents of a kind, known or not.
-    """
+    """Documents that hold a known feature; under feature 0, the features of all documents, known or not."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3, len(known.value) + 1), np.int64)
+        total = np.zeros(len(known.value) + 1, np.int64)
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for text in batch.column("text").to_pylist():
                 features = np.unique(_features(text))
                 at = np.minimum(np.searchsorted(known.value, features), len(known.value) - 1)
-                kind = total[2 if toxic is None else toxic]
-                kind[at[known.value[at] == features]] += 1
-                kind[-1] += len(features)
-        at = np.flatnonzero(total.any(axis=0))
+                total[at[known.value[at] == features]] += 1
+                total[-1] += len(features)
+        at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(known.value, np.uint64(0))[at].view(np.int64)), *(pa.array(row[at]) for row in total)],
-            ["feature", "clean", "toxic", "rest"])
+            [pa.array(np.append(known.value, np.uint64(0))[at].view(np.int64)), pa.array(total[at])], ["feature", "rest"])
     return count
 
 
+def deviates(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Whether chance fails to explain how clean and toxic documents share a feature."""
+    expected = seen.sum(axis=1, keepdims=True) * totals / totals.sum()
+    return 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1) >= LEAST_DEVIATIONS ** 2
+
+
 @dataclass
 class WordScores:
     """Log-odds of the features that tell toxic from clean documents, sorted by feature."""
@@ -109,10 +116,7 @@ class WordScores:
         prior, rest = PRIOR_FEATURES * share, PRIOR_FEATURES * (1 - share)
         odds = [np.log((counts[:, k] + prior) / (totals[k] - counts[:, k] + rest)) for k in (0, 1)]
         scores = odds[1] - odds[0]
-        seen = counts[:, :2]
-        expected = seen.sum(axis=1, keepdims=True) * totals[:2] / totals[:2].sum()
-        ratio = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
-        told = (np.abs(scores) >= LEAST_ODDS) & (ratio >= LEAST_DEVIATIONS ** 2)
+        told = (np.abs(scores) >= LEAST_ODDS) & deviates(counts[:, :2], totals[:2])
         order = np.argsort(features[told])
         return cls(features[told][order], scores[told][order])
 
@@ -170,21 +174,30 @@ def _scan(model):
     return scan
 
 
-def learn_word_scores(texts: DataFrame) -> WordScores:
-    """Word scores from all rows of ``texts`` (``text`` as bytes, ``toxic`` 0, 1 or null)."""
-    spark = texts.sparkSession
-    docs = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
-    common = (texts.filter("toxic = 1").mapInArrow(_contexts, "feature long, n long, contexts long")
-              .groupBy("feature").agg(F.sum("n").alias("n"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
-              .filter((F.col("n") >= LEAST_DOCUMENTS) & (F.col("contexts") >= LEAST_CONTEXTS)).select("feature").toPandas())
-    known = np.sort(common["feature"].to_numpy(np.int64).view(np.uint64))
-    if not len(known) or not docs.get(0):
+def learn_word_scores(texts: DataFrame, labels: DataFrame) -> WordScores:
+    """Word scores from all rows of ``texts`` (``doc_id`` and ``text`` as bytes) and their ``labels``.
+
+    Only features that the labelled documents show to deviate are counted in the others.
+    """
+    counted = (texts.join(labels, "doc_id").mapInArrow(_labelled_counts, "feature long, clean long, toxic long, contexts long")
+               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
+                                       F.bit_count(F.bit_or("contexts")).alias("contexts"))
+               .filter((F.col("feature") == 0) | (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("contexts") >= LEAST_CONTEXTS))
+               .select("feature", "clean", "toxic").toPandas().to_numpy(np.int64))
+    total = counted[:, 0] == 0
+    totals = counted[total, 1:].sum(axis=0)
+    counted = counted[~total]
+    if not len(counted) or not totals[0]:
+        return WordScores(np.empty(0, np.uint64), np.empty(0))
+    counted = counted[deviates(counted[:, 1:], totals)]
+    known = np.sort(counted[:, 0].view(np.uint64))
+    if not len(known):
         return WordScores(np.empty(0, np.uint64), np.empty(0))
-    counts = (texts.mapInArrow(_document_counts(spark.sparkContext.broadcast(known)),
-                               "feature long, clean long, toxic long, rest long")
-              .groupBy("feature").agg(F.sum("clean"), F.sum("toxic"), F.sum("rest")).toPandas().to_numpy(np.int64))
-    total = counts[:, 0] == 0
-    return WordScores.fit(counts[~total, 0].view(np.uint64), counts[~total, 1:], counts[total, 1:][0])
+    rest = dict(tuple(r) for r in texts.join(labels, "doc_id", "left_anti")
+                .mapInArrow(_document_counts(texts.sparkSession.sparkContext.broadcast(known)), "feature long, rest long")
+                .groupBy("feature").agg(F.sum("rest")).collect())
+    counts = np.column_stack((counted[:, 1:], [rest.get(f, 0) for f in counted[:, 0].tolist()]))
+    return WordScores.fit(counted[:, 0].view(np.uint64), counts, np.append(totals, rest.get(0, 0)))
 
 
 def _evidence(found: Column, log_rate: float) -> Column:
@@ -239,7 +252,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
     runtime.ship_package(spark)
     own = F.broadcast(_teaching_labels(labels))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    scores = learn_word_scores(texts.join(own, "doc_id", "left").select("text", "toxic"))
+    scores = learn_word_scores(texts, own)
     scan = _scan(spark.sparkContext.broadcast(scores))
 
     labelled = saved(texts.join(own, "doc_id").select("toxic", scan("text").alias("found")), "labelled_passages")
