@@ -264,8 +264,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     shards = min(SHARDS, sum(sizes.values()) // 200 + 1)
     stretches = saved(stretches.withColumn("shard", F.pmod("place", F.lit(shards))), "teaching_stretches")
     for _ in range(ROUNDS):
-        fitted = stretches.groupBy("shard").applyInPandas(_fit_shard(spark.sparkContext.broadcast(model)),
-                                                          "part int, shard long, numbers binary")
+        # dealt by number, so that adaptive execution doesn't merge the small shards into one task
+        fitted = (stretches.repartition(shards, "shard").groupBy("shard")
+                  .applyInPandas(_fit_shard(spark.sparkContext.broadcast(model)), "part int, shard long, numbers binary"))
         parts = fitted.groupBy("part").applyInPandas(_mean, "part int, numbers binary").collect()
         model = model.with_numbers(np.frombuffer(b"".join(p.numbers for p in sorted(parts)), np.float32))
     return model

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,30 @@ from sentivol.sources.tables import table_path
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space so long that the split pattern, which backs up at its end, would exhaust its stack.
+_LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a ``.tiktoken`` vocabulary file."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text with white space of any length.
+
+    The split pattern makes a piece of all white space but the last character, which goes with what
+    follows.  So a long run can be cut out there and merged as one piece.
+    """
+    tokens, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def section_of_tokens(token_sizes: np.ndarray, section_sizes: np.ndarray) -> np.ndarray:
     """Section of each token, where tokens and sections both tile the same bytes."""
     token_ends = np.cumsum(token_sizes)
@@ -58,7 +77,7 @@ def _count(ranks):
             for text in batch.to_pylist():
                 lines = (text or "").split("\n")
                 lines[:-1] = [line + "\n" for line in lines[:-1]]
-                of_section = section_of_tokens(sizes[np.array(encoding.encode_ordinary(text or ""), np.int64)],
+                of_section = section_of_tokens(sizes[np.array(encode(encoding, text or ""), np.int64)],
                                                np.array([len(line.encode()) for line in lines]))
                 counts = np.bincount(of_section, minlength=len(lines)).tolist()
                 ends = np.cumsum([len(line) for line in lines]).tolist()
