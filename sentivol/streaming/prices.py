@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from sentivol import runtime
 from sentivol.sources import price_pages as pp
-from sentivol.sources.tables import is_directory, read_table, stream_table
-from sentivol.streaming import upsert
+from sentivol.sources.tables import read_table, stream_table
+from sentivol.streaming import upsert, versions
 
 STATE_SCHEMA = T.StructType([
     T.StructField("asset_id", T.LongType()), T.StructField("symbol", T.StringType()),
@@ -50,7 +50,9 @@ def streaming_price_ingest(spark: SparkSession, source_dir: str, output_dir: str
 
 # ---------------------------------------------------------------- scheduled refresh
 
-CURSOR_SCHEMA = "version long, state string"
+#: Partitions of the bars table, by a hash of the asset; fixed when a table is first written.
+ASSET_PARTITIONS = 64
+PARTITION = "asset_partition"
 
 
 def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
@@ -64,45 +66,45 @@ def merge_bars(state: DataFrame | None, new_pages: DataFrame) -> DataFrame:
     return pp.latest_bar_per_day(candidates)
 
 
-def latest_version(spark: SparkSession, root: str):
-    """The newest committed version (version, state folder), or None before the first refresh."""
-    if not is_directory(spark, f"{root}/cursor"):
-        return None
-    return (spark.read.schema(CURSOR_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/cursor")
-            .orderBy(F.col("version").desc(), F.col("state")).first())
+def _bars_of(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Bars of some partitions, given by number and the folder that holds each."""
+    if not folders:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*(f"{folder}/{PARTITION}={number}" for number, folder in folders.items()))
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The bars state table of the newest committed version, or None before the first refresh."""
-    latest = latest_version(spark, root)
-    return None if latest is None else spark.read.schema(STATE_SCHEMA).parquet(f"{latest['state']}/bars")
+    """The bars table of the newest committed version, or None before the first refresh."""
+    manifest = versions.read_manifest(spark, root)
+    return _bars_of(spark, manifest["bars"]) if manifest["version"] else None
 
 
 def refresh_once(spark: SparkSession, pages: DataFrame, root: str, upto=None) -> int:
     """One scheduled refresh: merge all pages not merged before (fetched up to ``upto``, if given).
 
     Pages are told apart by ``page_id``, so late pages and pages fetched at the same moment are never missed.
-    The merged bars and the ids of the merged pages are written to a new version folder first; the cursor
-    naming it is written only after that write succeeded, so a failed run
-    leaves the last committed version in force and is simply repeated.
+    Only partitions whose assets have new pages are written anew, into a folder of their own; the
+    others stay where they are.  The new version of the manifest, which names the folder of each partition
+    and the pages merged, is committed last.  So a failed run leaves the last version in force and is simply repeated.
     Returns the version now current.
     """
-    latest = latest_version(spark, root)
-    version = 0 if latest is None else int(latest["version"])
+    manifest = versions.read_manifest(spark, root)
+    bars, merged = manifest.get("bars", {}), manifest.get("pages", [])
+    partitions = manifest.get("partitions", ASSET_PARTITIONS)
     batch = pages if upto is None else pages.filter(F.col("fetched_at") <= F.lit(upto))
-    seen = None if latest is None else spark.read.schema("page_id long").parquet(f"{latest['state']}/pages")
-    if seen is not None:
-        batch = batch.join(seen, "page_id", "left_anti")
-    if batch.isEmpty():
-        return version
-    nxt = version + 1
-    folder = f"{root}/state/v={nxt}-{uuid.uuid4().hex[:8]}"
-    merge_bars(current_state(spark, root), batch).write.mode("errorifexists").parquet(f"{folder}/bars")
-    ids = batch.select("page_id")
-    (ids if seen is None else ids.union(seen)).write.mode("errorifexists").parquet(f"{folder}/pages")
-    (spark.createDataFrame([(nxt, folder)], CURSOR_SCHEMA)
-     .write.mode("errorifexists").json(f"{root}/cursor/v={nxt}-{uuid.uuid4().hex[:8]}"))
-    return nxt
+    batch = batch.join(versions.read_runs(spark, merged, "page_id long"), "page_id", "left_anti")
+    number = F.pmod(F.xxhash64("asset_id"), F.lit(partitions)).cast("int")
+    touched = [str(r[0]) for r in batch.select(number).distinct().collect()]
+    if not touched:
+        return manifest["version"]
+    folder = f"{root}/bars/{uuid.uuid4().hex}"
+    old = {n: bars[n] for n in touched if n in bars}
+    (merge_bars(_bars_of(spark, old) if old else None, batch).withColumn(PARTITION, number)
+     .repartition(PARTITION).write.partitionBy(PARTITION).parquet(folder))
+    written = {n.partition("=")[2]: folder for n in versions.children(spark, folder) if n.startswith(f"{PARTITION}=")}
+    ids = versions.add_run(root, merged, batch.select("page_id").distinct(), lambda rows: rows.distinct(), sort_by="page_id")
+    return versions.commit_manifest(spark, root, manifest | {
+        "partitions": partitions, "bars": bars | written, "pages": ids})["version"]
 
 
 def incremental_price_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None,

@@ -8,11 +8,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sentivol.plans import comments, news, prices
 from sentivol.streaming import prices as stream_prices
-from sentivol.streaming import upsert
+from sentivol.streaming import upsert, versions
 
 
 def test_csv_round_trip_keeps_nulls_empties_quotes_and_lines(spark, out_dir):
@@ -123,5 +124,26 @@ def test_incremental_refresh_is_idempotent_and_order_free(spark, out_dir):
     assert version == 2
     state = stream_prices.current_state(spark, root)
     assert {(r["date"], r["close"]) for r in state.collect()} == _expected_bars()
-    assert len(os.listdir(os.path.join(root, "state"))) == 2
     assert upsert.BATCH == "batch_id"
+
+
+def test_refresh_rewrites_only_assets_with_new_pages(spark, out_dir, monkeypatch):
+    page = lambda asset, number, day, close: _page(number, dt.datetime(2022, 1, day, tzinfo=UTC), [(T0, close)]) | {"asset_id": asset}
+    source, root = os.path.join(out_dir, "many_src"), os.path.join(out_dir, "many")
+    _write_pages(source, [page(asset, asset, 1, float(asset)) for asset in range(1, 30)], "a.parquet")
+    stream_prices.refresh_once(spark, spark.read.parquet(source), root)
+    before = versions.read_manifest(spark, root)
+    _write_pages(source, [page(7, 100, 2, 70.0), _page(101, dt.datetime(2022, 1, 2, tzinfo=UTC), [], "Error") | {"asset_id": 500}], "b.parquet")
+
+    def fail(*_):
+        raise OSError("the disk is full")
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(versions, "commit_manifest", fail)
+        stream_prices.refresh_once(spark, spark.read.parquet(source), root)
+    closes = lambda: {r["asset_id"]: r["close"] for r in stream_prices.current_state(spark, root).collect()}
+    assert closes() == {asset: float(asset) for asset in range(1, 30)}
+
+    assert stream_prices.refresh_once(spark, spark.read.parquet(source), root) == 2
+    after = versions.read_manifest(spark, root)
+    assert closes() == {asset: float(asset) for asset in range(1, 30)} | {7: 70.0}
+    assert len([n for n in after["bars"] if after["bars"][n] != before["bars"].get(n)]) == 1
