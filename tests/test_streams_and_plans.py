@@ -8,21 +8,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from landing import land
 from sentivol.plans import comments, csv_imports, inference, prices, terms
 from sentivol.plans.panel import all_source_design_frame
-from sentivol.schemas import RAW_TABLES
 from sentivol.streaming import comments as streams
 
 DAY = 86400
 
 
-def _land(spark, folder, table, rows):
-    """Adds one file of rows; columns that aren't given are null."""
-    schema = RAW_TABLES[table]
-    full = [tuple(r.get(f.name) for f in schema) for r in rows]
-    spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
-
-
 def _comment(comment_id, day, body, score, retrieved=5, forum="f"):
     return {"comment_id": comment_id, "forum": forum, "created_utc": day * DAY, "body": body, "score": score,
             "retrieved_utc": retrieved}
@@ -30,8 +23,8 @@ def _comment(comment_id, day, body, score, retrieved=5, forum="f"):
 
 def test_streams_restart_and_take_late_comments(spark, out_dir):
     source = f"{out_dir}/source"
-    _land(spark, source, "comments_epoch", [_comment(1, 10, "Old!", 3), _comment(2, 11, "b", None), _comment(3, 11, None, 1)])
-    _land(spark, source, "comments_dated", [{"comment_id": 7, "forum": "f", "datetime": "1970-01-11", "body": "Old!", "score": 90}])
+    land(spark, source, "comments_epoch", [_comment(1, 10, "Old!", 3), _comment(2, 11, "b", None), _comment(3, 11, None, 1)])
+    land(spark, source, "comments_dated", [{"comment_id": 7, "forum": "f", "datetime": "1970-01-11", "body": "Old!", "score": 90}])
     run = lambda stream: sorted(map(tuple, stream(spark, source, out_dir, max_files_per_trigger=1).collect()), key=str)
     day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
     assert run(streams.streaming_daily_activity) == [("f", day(10), 1, 3), ("f", day(11), 2, 1)]
@@ -42,7 +35,7 @@ def test_streams_restart_and_take_late_comments(spark, out_dir):
     assert cleaned == {1: (3, "Old!"), 2: (None, "b"), 3: (1, "")}
 
     # comment 1 was moved to another day, with more votes and by an earlier capture
-    _land(spark, source, "comments_epoch", [_comment(1, 12, "new", 8, retrieved=4), _comment(2, 11, "a", None), _comment(0, 10, "Old!", 2)])
+    land(spark, source, "comments_epoch", [_comment(1, 12, "new", 8, retrieved=4), _comment(2, 11, "a", None), _comment(0, 10, "Old!", 2)])
     assert run(streams.streaming_daily_activity) == [("f", day(10), 1, 2), ("f", day(11), 2, 1), ("f", day(12), 1, 8)]
     merged = run(streams.streaming_comment_merge)
     assert merged == sorted(map(tuple, comments.merged_comments(spark, source).collect()), key=str)
@@ -101,11 +94,11 @@ def test_export_has_no_empty_file_without_adaptive_plans(spark, sf_tiny, out_dir
 
 
 def test_a_changed_lexicon_changes_the_next_run(spark, out_dir):
-    _land(spark, out_dir, "headlines", [{"headline_id": 1, "symbol": " xbt ", "title": "good"}, {"headline_id": 2, "symbol": "?", "title": "good"}])
-    _land(spark, out_dir, "assets", [{"asset_id": 1, "symbol": "XBT", "hypothesis": "It rises."}])
+    land(spark, out_dir, "headlines", [{"headline_id": 1, "symbol": " xbt ", "title": "good"}, {"headline_id": 2, "symbol": "?", "title": "good"}])
+    land(spark, out_dir, "assets", [{"asset_id": 1, "symbol": "XBT", "hypothesis": "It rises."}])
     found = []
     for _ in range(2):
-        _land(spark, out_dir, "lexicon", [{"word": "good", "valence": 1.0 + len(found), "kind": "valence"}])
+        land(spark, out_dir, "lexicon", [{"word": "good", "valence": 1.0 + len(found), "kind": "valence"}])
         rows = inference.headline_zero_shot_inference(spark, out_dir).collect()
         found.append({r.doc_id: r.logits and r.logits[2] for r in rows})
         out_dir = _next_folder(spark, out_dir)

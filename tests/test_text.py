@@ -12,21 +12,20 @@ from sentivol.functions.text import (clean_article, clean_for_lexicon, clean_soc
 from sentivol.operators.lexicon import add_lexicon_score
 from sentivol.plans.normalize import normalize_frame
 
-# Made up for the test: chat-like lines with links, emoji, markup and odd spacing, and their cleaned forms.
-SOCIAL_CASES = [
-    ("any %&((() \U0001F601))   student $@***! www.example.com", "any student! "),
-    ("Coffee first \u2615 then charts https://charts.example/a1?x=2 @trader_7",
-     "Coffee first then charts httpscharts.examplea1?x2 trader_7"),
-    ("Nine slow turtles cross the road...", "Nine slow turtles cross the road..."),
-    ("<div>Price <i>dropped</i>?</div> See www.charts.com now", "Price dropped? See  now"),
-    ("She won't sell before 2031, will she? \U0001F680\u2764\ufe0f", "She won't sell before 2031, will she?"),
-    ("", ""),
-    ("  \t \n  ", ""),
-    (None, ""),
-    ("crème costs $7 , down 3%", "crème costs 7, down 3"),
-    ("<script>let k = 2;</script><!-- hidden -->x &amp;gt; y", "x gt y"),
-    ("press 3\ufe0f\u20e3 now", "press 3 now"),
-]
+# Bodies made up for the test, one group for each rule of the cleaning, in the order in which the rules apply.
+CLEANING_RULES = {
+    "text without visible characters is empty": [(None, ""), ("", ""), (" \u3000\x1f\n", "")],
+    "hidden elements go with their content": [("up<style>b { top: 0 }</style> or<!-- why --> down", "up or down"),
+                                              ("<SCRIPT src=x>run('now')</SCRIPT>quiet", "quiet")],
+    "tags go, a bare less-than sign is no tag": [("a<br/>b 1 <2 c", "ab 1 2 c")],
+    "entities are decoded once, after the tags": [("&lt;b&gt; &amp;quot; it&#39;s", "b quot it's")],
+    "only words, white space and some marks stay": [("5 € = 4 £_x; (Straße) – \U0001F6F6 \"ok\"-ish", "5 4 _x Straße \"ok\"-ish")],
+    "the digit of a keycap stays": [("dial 8\ufe0f\u20e3 twice", "dial 8 twice")],
+    "white space becomes single spaces": [("\tone\u2003\r\n two\u00a0", "one two")],
+    "no space before sentence marks": [("well , so\n. yes !no ?", "well, so. yes!no?")],
+    "web addresses go last and leave their spaces": [("read www.site_9.com today", "read  today"), ("ends with www.b.com", "ends with "),
+                                                     ("wwwXabcYcom", ""), ("www.b.org", "www.b.org")],
+}
 
 
 def _one(spark, values, expr, schema="t string"):
@@ -34,9 +33,9 @@ def _one(spark, values, expr, schema="t string"):
     return [r[0] for r in df.select(expr(F.col("t"))).collect()]
 
 
-def test_lexicon_cleaning_cases(spark):
-    got = _one(spark, [c[0] for c in SOCIAL_CASES], clean_for_lexicon)
-    assert got == [c[1] for c in SOCIAL_CASES]
+@pytest.mark.parametrize("rule", CLEANING_RULES)
+def test_lexicon_cleaning(spark, rule):
+    assert _one(spark, [text for text, _ in CLEANING_RULES[rule]], clean_for_lexicon) == [clean for _, clean in CLEANING_RULES[rule]]
 
 
 def test_emoji_removal_differs_only_on_keycaps(spark):
