@@ -25,8 +25,8 @@ BLOCK_WORDS, BLOCKS_PER_ROW = 256, 4096
 BUCKETS = 1024
 #: Words of an output shard.
 SHARD_WORDS = 50_000_000
-#: A stride of the permutation is the first of these primes that doesn't divide the number of blocks.
-_STRIDES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
+#: Rounds of the permutation that orders a source's blocks.
+ROUNDS = 40
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,12 +56,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         "source", "source_id", "source_size", "target")
 
 
-def _permuted(number: Column, blocks: Column, source_id: Column) -> Column:
-    """Pseudorandom permutation of the numbers below ``blocks``, another one for each source."""
-    stride = F.coalesce(*(F.when(F.lit(p) % blocks != 0, F.lit(p)) for p in _STRIDES), F.lit(1))
-    shift = F.pmod(F.xxhash64(source_id), blocks)
-    moved = number.cast("decimal(19,0)") * stride.cast("decimal(10,0)") + shift.cast("decimal(19,0)")
-    return (moved % blocks.cast("decimal(19,0)")).cast("long")
+def permuted(number: Column, blocks: Column, *key: Column) -> Column:
+    """Pseudorandom permutation of the numbers below ``blocks``, another one for each ``key``.
+
+    In each round a number and its partner, mirrored at a random place, change places or both stay, as a hash of
+    the larger one tells; so every round is a permutation, whatever the number of blocks.
+    """
+    def swap_or_not(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, turn), blocks) - at, blocks)
+        return F.when(F.xxhash64(turn, *key, F.greatest(at, partner)) % 2 == 0, at).otherwise(partner)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number.cast("long"), swap_or_not)
 
 
 def row_hash() -> Column:
@@ -133,7 +138,7 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
             .repartition("source_id", "pass", "run"))
     last = F.least((F.col("run") + 1) * BLOCKS_PER_ROW, F.ceil(F.col("left") / BLOCK_WORDS)) - 1
     slots = runs.withColumn("at", F.explode(F.sequence(F.col("run") * BLOCKS_PER_ROW, last)))
-    block = F.when(F.col("at") < F.col("whole"), _permuted(F.col("at") + F.col("pass"), F.col("whole"), F.col("source_id"))).otherwise(F.col("at"))
+    block = F.when(F.col("at") < F.col("whole"), permuted(F.col("at"), F.col("whole"), F.col("source_id"), F.col("pass"))).otherwise(F.col("at"))
     draw = F.xxhash64(F.lit(seed), "source_id", "pass", "at")
     shards = F.ceil(F.col("all_words") / SHARD_WORDS)
     return slots.select("source_id", block.alias("block"), F.least(F.lit(BLOCK_WORDS), F.col("left") - F.col("at") * BLOCK_WORDS).alias("length"),
