@@ -32,6 +32,8 @@ STOP_WORDS = frozenset((
     "au aux avec ce dans de des du elle en est et il la le les mais ne par pas plus pour que qui se son sur un une "
     "al como con del el ella en es esta la las lo los no para pero por que se su sus un una y").split())
 LONG_CHARS, STOP_SHARE, LINK_SHARE = 140, 0.2, 0.5
+#: Share of link text from which a block with several links is a menu, also inside an article.
+MENU_SHARE = 0.8
 
 _BLOCKS = frozenset((
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -64,6 +66,7 @@ class Block:
     tag: str = ""
     names: tuple[str, ...] = ()    # classes and ids that alone make it boilerplate
     parts: list[str] = field(default_factory=list)
+    n_links: int = 0
     link_chars: int = 0
     text: str = ""
     good: bool | None = None
@@ -115,6 +118,8 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         self.leave_head(tag)
+        if tag == "a":
+            self.blocks[-1].n_links += 1
         if tag in _BLOCKS:
             while self.open and self.open[-1][0] in _CLOSED_BY_BLOCK:
                 self.open.pop()
@@ -199,6 +204,8 @@ def _decide(block: Block) -> None:
     """First pass: a label for the blocks that speak for themselves."""
     if block.boilerplate:
         block.good = False
+    elif block.n_links > 1 and block.link_chars > MENU_SHARE * len(block.text) and block.tag not in _HEADINGS:
+        block.good = False
     elif block.link_chars > LINK_SHARE * len(block.text) and (block.tag == "li" or not block.region):
         block.good = False
     elif len(block.text) >= LONG_CHARS and _has_stop_words(block.text):
@@ -209,7 +216,7 @@ def _inherit(blocks: list[Block]) -> None:
     """Second pass: undecided blocks take the label of the nearest decided neighbour.
 
     Between text and boilerplate at the same distance, a heading goes with what follows it and
-    any other block is boilerplate.  In a part marked as article or main, and on
+    any other block with the text, whose short first or last paragraph it may be.  In a part marked as article or main, and on
     a page without any long text, undecided blocks are text.
     """
     decided = [at for at, block in enumerate(blocks) if block.good is not None]
@@ -224,7 +231,7 @@ def _inherit(blocks: list[Block]) -> None:
         before = at - decided[k - 1] if k else len(blocks)
         after = decided[k] - at if k < len(decided) else len(blocks)
         if before == after:
-            block.good = labels[k] and (labels[k - 1] or block.tag in _HEADINGS)
+            block.good = labels[k] or (labels[k - 1] and block.tag not in _HEADINGS)
         else:
             block.good = labels[k - 1] if before < after else labels[k]
 
