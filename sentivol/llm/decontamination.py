@@ -23,6 +23,7 @@ from sentivol.sources.tables import table_path
 
 #: Benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 BLOCK_BYTES = 16_000_000
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass
@@ -176,8 +177,13 @@ def document_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFram
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10) -> DataFrame:
-    """The documents in which no window of a benchmark item occurs."""
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10,
+                               least_words: int = 4) -> DataFrame:
+    """The documents in which no window of a benchmark item occurs.
+
+    Items of fewer than ``least_words`` words don't count, as they occur in documents that have never seen them.
+    """
+    telling = benchmark.filter(F.regexp_count("text", F.lit(_WORD)) >= least_words)
     column = unused_name(docs, "passages")
-    marked = mark_benchmark_passages(docs, benchmark, column, window_words=window_words)
+    marked = mark_benchmark_passages(docs, telling, column, window_words=window_words)
     return marked.filter(F.size(f"{column}.spans") == 0).drop(column)
