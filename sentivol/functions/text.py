@@ -117,21 +117,31 @@ def count_words(c: Column) -> Column:
     return F.regexp_count(c, F.lit(f"[^{SPACE}]+"))
 
 
-def lexicon_tokens(c: Column) -> Column:
-    """Lower-cased white-space tokens with edge punctuation stripped, empties dropped."""
-    parts = F.split(F.lower(c), f"[{SPACE}]+")
+def cased_tokens(c: Column) -> Column:
+    """White-space tokens with edge punctuation stripped, empties dropped."""
+    parts = F.split(c, f"[{SPACE}]+")
     stripped = F.transform(parts, lambda t: F.regexp_replace(t, _TOKEN_EDGE, ""))
     return F.filter(stripped, lambda t: t != F.lit(""))
 
 
+def lexicon_tokens(c: Column) -> Column:
+    """The lower-cased tokens of a text."""
+    return cased_tokens(F.lower(c))
+
+
 # Numbered list items: optional line break, digits, a period, white space and the rest
 # of the line.  Unanchored, so 'rose in 2021. Then fell' loses '2021. Then fell'.
 _NUMBERED_ITEM = rf"(?d)\n?\p{{Nd}}+\.[{SPACE}]+.*"
+# The same, but only where nothing but white space stands before the digits on their line.
+_NUMBERED_LINE = rf"(?dm)^[\p{{Z}}\t\x{{0b}}-\r\x{{1c}}-\x{{1f}}\x{{85}}]*+\p{{Nd}}+\.[{SPACE}]+.*"
+
 
+def clean_article(c: Column, anchored: bool = False) -> Column:
+    """Lower-case, delete numbered-list items, collapse white space.
 
-def clean_article(c: Column) -> Column:
-    """Lower-case, delete numbered-list items, collapse white space."""
-    return squeeze_spaces(F.regexp_replace(F.lower(c), _NUMBERED_ITEM, ""))
+    With ``anchored`` an item's number must stand first on its line, so prose after a year stays.
+    """
+    return squeeze_spaces(F.regexp_replace(F.lower(c), _NUMBERED_LINE if anchored else _NUMBERED_ITEM, ""))
 
 
 def keep_last_words(c: Column, max_words: int = 400) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from sentivol import runtime
 from sentivol.functions.scores import (ENTAILMENT_LABELS, TONE_LABELS, class_probability,
                                        softmax, valid_logits)
-from sentivol.functions.text import model_input_text
+from sentivol.functions.text import clean_article, count_words, model_input_text
 from sentivol.functions.times import parse_utc_datetime, utc_date
 from sentivol.sources.tables import read_table
 
@@ -67,6 +67,30 @@ def news_model_input(spark: SparkSession, source_dir: str, output_dir: str | Non
     return runtime.write_and_read(out, runtime.output_path(spark, "news_model_input", output_dir))
 
 
+def cleaning_loss_frame(articles: DataFrame, max_words: int = 400) -> DataFrame:
+    """Per source, words of the articles before and after the list removal and the word limit.
+
+    ``words_left_anchored`` is what stays if only numbers that start their line count as list items.
+    Each article is reduced to its counts before copies are dropped, so no text is shuffled.
+    """
+    text = F.col("article_text")
+    left, anchored = clean_article(text), clean_article(text, anchored=True)
+    counts = (articles_with_time(articles).filter(F.col("_ts").isNotNull())
+              .select("article_id", "source", count_words(text).alias("n_in"), count_words(left).alias("n_left"),
+                      count_words(anchored).alias("n_anchored"), (left != anchored).alias("cut"))
+              .dropDuplicates(["article_id"]))
+    total = lambda c, name: F.sum(c).cast("long").alias(name)
+    return counts.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_articles"), total("n_in", "words_in"), total("n_left", "words_left"),
+        total(F.least("n_left", F.lit(max_words)), "words_model"), total("n_anchored", "words_left_anchored"),
+        F.count_if("cut").alias("n_articles_cut"))
+
+
+def article_cleaning_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each source's text the tone model never sees, and how much prose an anchored removal keeps."""
+    return cleaning_loss_frame(read_table(spark, source_dir, "news_articles"))
+
+
 # ---------------------------------------------------------------- landed logits
 
 def _logit_rows(logits: DataFrame, kind: str, model: str, classes: tuple[str, ...]) -> DataFrame:
@@ -120,12 +144,16 @@ def daily_news_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_news_frame(model_input, scores)
 
 
-def headline_scores_frame(headlines: DataFrame, logits: DataFrame) -> DataFrame:
+def bullishness_frame(logits: DataFrame) -> DataFrame:
+    """Latest valid bullishness per scored ``headline_id``."""
     rows = _logit_rows(logits, HEADLINE_KIND, ENTAILMENT_MODEL, ENTAILMENT_LABELS)
-    best = latest_valid(rows, ENTAILMENT_LABELS).select(
+    return latest_valid(rows, ENTAILMENT_LABELS).select(
         F.col("doc_id").alias("headline_id"),
         (F.col("entailment") - F.col("contradiction")).alias("bart_mnli_bullish_score"))
-    return (headlines.drop("title").join(best, "headline_id", "left")
+
+
+def headline_scores_frame(headlines: DataFrame, logits: DataFrame) -> DataFrame:
+    return (headlines.drop("title").join(bullishness_frame(logits), "headline_id", "left")
             .select("headline_id", "symbol", "published", "publisher", "url",
                     "bart_mnli_bullish_score"))
 

@@ -7,6 +7,8 @@ so all assets are processed in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,28 +110,37 @@ def sentiment_volatility_features(spark: SparkSession, source_dir: str) -> DataF
 
 # ---------------------------------------------------------------- design and validation
 
-def design_frame(panel: DataFrame, lags=LAGS, sources=LAGGED_SOURCES,
-                 keep_seq: bool = False, log_target: bool = True) -> DataFrame:
-    """Log target and its and sentiment's lags per asset; incomplete rows dropped after lagging.
+def lagged_frame(panel: DataFrame, lags=LAGS, sources=LAGGED_SOURCES, log_target: bool = True) -> DataFrame:
+    """The panel with the (log) target ``y``, lags of ``sources`` and ``seq``, the row's place in its asset's series.
 
     Lag columns of the target carry the target's name, ``realized_vol_lag1`` etc.,
-    and hold the lagged (log) target.  ``keep_seq`` keeps ``seq``, the row's
-    place in the asset's ordered series, so later steps can order rows that
-    share a date exactly as here.
+    and hold the lagged (log) target.
     """
     target = F.log1p("realized_vol") if log_target else F.col("realized_vol")
     logged = panel.withColumn("y", target)
     renamed = {"realized_vol": "y"}
     w = series.series_window(PANEL_KEYS, panel_order())
-    lagged = logged.withColumns({
+    return logged.withColumns({
         **{f"{c}_lag{k}": F.lag(renamed.get(c, c), k).over(w) for c in sources for k in lags},
         "seq": F.row_number().over(w)})
+
+
+def all_known(columns) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+
+
+def design_frame(panel: DataFrame, lags=LAGS, sources=LAGGED_SOURCES, keep_seq: bool = False,
+                 log_target: bool = True, drop_any_gap: bool = False) -> DataFrame:
+    """Log target and its and sentiment's lags per asset; incomplete rows dropped after lagging.
+
+    ``keep_seq`` keeps ``seq``, so later steps can order rows that share a date exactly as here.
+    ``drop_any_gap`` also drops rows with a null in any column of the panel, though no feature needs that day's value.
+    """
     features = [f"{c}_lag{k}" for c in sources for k in lags]
-    complete = F.col("y").isNotNull()
-    for f in features:
-        complete = complete & F.col(f).isNotNull()
     cols = ["asset_id", "date", "y", *features] + (["seq"] if keep_seq else [])
-    return lagged.filter(complete).select(*cols)
+    needed = ["y", *features] + (panel.columns if drop_any_gap else [])
+    return lagged_frame(panel, lags, sources, log_target).filter(all_known(needed)).select(*cols)
 
 
 def design_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,10 +152,15 @@ def design_matrix(spark: SparkSession, source_dir: str, output_dir: str | None =
 ALL_SOURCES = ("realized_vol", "price", "vader_score", "post_count", "news_sentiment")
 
 
+def known_panel_rows(panel: DataFrame) -> DataFrame:
+    """The panel's distinct rows, with undefined numbers as nulls."""
+    known = [F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in panel.dtypes]
+    return panel_rows(panel.select(*known))
+
+
 def all_source_design_frame(panel: DataFrame) -> DataFrame:
     """The design with lags of every source; undefined numbers count as missing."""
-    known = [F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in panel.dtypes]
-    return design_frame(panel_rows(panel.select(*known)), sources=ALL_SOURCES)
+    return design_frame(known_panel_rows(panel), sources=ALL_SOURCES)
 
 
 def all_source_design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,6 +168,24 @@ def all_source_design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return all_source_design_frame(read_table(spark, source_dir, "daily_panel"))
 
 
+def row_loss_frame(panel: DataFrame) -> DataFrame:
+    """Per asset, rows that the design keeps, and how many of them a gap in a same-day column would cost.
+
+    Counts both policies of ``design_frame``: ``n_design_rows`` without and ``n_complete_rows`` with ``drop_any_gap``.
+    """
+    usable = all_known(["y", *FEATURES])
+    lost = lambda c, name: F.count_if(usable & F.col(c).isNull()).alias(name)
+    return lagged_frame(known_panel_rows(panel)).groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(usable).alias("n_design_rows"),
+        F.count_if(usable & all_known(ALL_SOURCES)).alias("n_complete_rows"),
+        lost("price", "lost_price"), lost("vader_score", "lost_vader"), lost("news_sentiment", "lost_news"))
+
+
+def design_row_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training days lost per asset if a gap in any column drops the row, and the columns that cost them."""
+    return row_loss_frame(read_table(spark, source_dir, "daily_panel"))
+
+
 def positioned_panel(panel: DataFrame) -> DataFrame:
     return series.add_positions(panel, PANEL_KEYS, panel_order())
 

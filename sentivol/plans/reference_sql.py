@@ -405,6 +405,34 @@ NEWS_COVERAGE_PROFILE_SQL = (
     "max(date) AS last_date FROM u WHERE symbol IS NOT NULL AND symbol <> '' GROUP BY symbol"
 )
 
+_NUMBERED_LINE = r"(?m)^[\p{Z}\t\x{0b}-\r\x{1c}-\x{1f}\x{85}]*\p{Nd}+\.[" + _WS + r"]+[^\n]*"
+
+ARTICLE_CLEANING_LOSS_SQL = (
+    "WITH kept AS (SELECT article_id, any_value(source) AS source, any_value(article_text) AS t FROM news_articles "
+    "WHERE title IS NOT NULL AND article_text IS NOT NULL AND (" + _parse_datetime("date_time") + ") IS NOT NULL "
+    "GROUP BY article_id), words AS (SELECT source, regexp_extract_all(lower(t), '[^" + _WS + "]+') AS a, "
+    "regexp_extract_all(" + _clean_article("t") + ", '[^" + _WS + "]+') AS b, "
+    "regexp_extract_all(regexp_replace(lower(t), '" + _NUMBERED_LINE + "', '', 'g'), '[^" + _WS + "]+') AS c FROM kept) "
+    "SELECT source, count(*) AS n_articles, sum(len(a))::BIGINT AS words_in, sum(len(b))::BIGINT AS words_left, "
+    "sum(least(len(b), 400))::BIGINT AS words_model, sum(len(c))::BIGINT AS words_left_anchored, "
+    "count(*) FILTER (WHERE b <> c) AS n_articles_cut FROM words GROUP BY source"
+)
+
+VOLATILE_DAY_BRIEFING_SQL = (
+    "WITH days AS (SELECT asset_id, date, max(realized_vol) AS v FROM daily_panel WHERE NOT isnan(realized_vol) "
+    "GROUP BY asset_id, date), volatile AS (SELECT a.asset_id, a.date FROM days a JOIN days b USING (asset_id) "
+    "GROUP BY a.asset_id, a.date HAVING 100 * count(*) FILTER (WHERE b.v > a.v) < count(*)), "
+    "c AS (SELECT v.asset_id, v.date, 'comment' AS kind, body AS text, m.score::DOUBLE AS weight, row_number() OVER ("
+    "PARTITION BY v.asset_id, v.date ORDER BY m.score DESC NULLS LAST, m.datetime, body) AS rank FROM volatile v JOIN ("
+    + MERGE_COMMENTS_SQL + ") m ON m.datetime::DATE = v.date WHERE regexp_matches(body, '[^" + _WS + "]') "
+    "AND body NOT IN ('[deleted]', '[removed]')), "
+    "h AS (SELECT v.asset_id, v.date, 'headline' AS kind, t.title AS text, s.bart_mnli_bullish_score AS weight, row_number() OVER ("
+    "PARTITION BY v.asset_id, v.date ORDER BY abs(round(s.bart_mnli_bullish_score, 6)) DESC NULLS LAST, s.headline_id) AS rank "
+    "FROM volatile v JOIN assets a USING (asset_id) JOIN (" + HEADLINE_BULLISHNESS_SQL + ") s ON s.published::DATE = v.date "
+    "AND upper(trim(s.symbol)) = upper(trim(a.symbol)) JOIN headlines t USING (headline_id) WHERE t.title IS NOT NULL) "
+    "SELECT asset_id, date, kind, rank::INTEGER AS rank, text, weight FROM (SELECT * FROM c UNION ALL SELECT * FROM h) WHERE rank <= 5"
+)
+
 # ---------------------------------------------------------------- daily panel
 
 _PANEL = (
@@ -426,6 +454,23 @@ DESIGN_MATRIX_SQL = (
     "AND vader_score_lag3 IS NOT NULL AND vader_score_lag7 IS NOT NULL"
 )
 
+def _null_if_undefined(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}"
+
+
+DESIGN_ROW_LOSS_SQL = (
+    "WITH known AS (SELECT DISTINCT asset_id, date, post_count, "
+    + ", ".join(map(_null_if_undefined, ("realized_vol", "price", "vader_score", "news_sentiment"))) + " FROM daily_panel), "
+    "logged AS (SELECT *, CASE WHEN realized_vol > -1 THEN ln(1 + realized_vol) END AS y FROM known), "
+    "lagged AS (SELECT *, " + " AND ".join(f"lag({c}, {k}) OVER o IS NOT NULL" for c in ("y", "vader_score") for k in (1, 3, 7))
+    + " AND y IS NOT NULL AS used FROM logged WINDOW o AS (PARTITION BY asset_id ORDER BY date, realized_vol NULLS FIRST, "
+    "price NULLS FIRST, vader_score NULLS FIRST, post_count NULLS FIRST, news_sentiment NULLS FIRST)) "
+    "SELECT asset_id, count(*) AS n_rows, count(*) FILTER (WHERE used) AS n_design_rows, count(*) FILTER (WHERE used "
+    "AND price IS NOT NULL AND vader_score IS NOT NULL AND post_count IS NOT NULL AND news_sentiment IS NOT NULL) AS n_complete_rows, "
+    "count(*) FILTER (WHERE used AND price IS NULL) AS lost_price, count(*) FILTER (WHERE used AND vader_score IS NULL) AS lost_vader, "
+    "count(*) FILTER (WHERE used AND news_sentiment IS NULL) AS lost_news FROM lagged GROUP BY asset_id"
+)
+
 CHRONOLOGICAL_SPLIT_SQL = (
     "SELECT asset_id, date, CAST(position AS INTEGER) AS position, "
     "CASE WHEN position < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM (" + _PANEL + ")"
@@ -560,7 +605,10 @@ def reference_queries() -> dict[str, str]:
         "headline_bullishness": HEADLINE_BULLISHNESS_SQL,
         "daily_headline_bullishness": DAILY_HEADLINE_BULLISHNESS_SQL,
         "news_coverage_profile": NEWS_COVERAGE_PROFILE_SQL,
+        "article_cleaning_loss": ARTICLE_CLEANING_LOSS_SQL,
+        "volatile_day_briefing": VOLATILE_DAY_BRIEFING_SQL,
         "design_matrix": DESIGN_MATRIX_SQL,
+        "design_row_loss": DESIGN_ROW_LOSS_SQL,
         "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
         "expanding_folds": EXPANDING_FOLDS_SQL,
         "rolling_windows": ROLLING_WINDOWS_SQL,
