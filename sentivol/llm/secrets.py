@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_TOKEN_PART = re.compile(r"[A-Za-z0-9_-]+")
 #: Encoded DER sequences start with M, SSH keys with b3Bl and key files with LS0t, also after an escaped line break.
 _BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[A-Za-z0-9]|b3Bl|LS0t)[A-Za-z0-9+/]{20,}")
 _GAP = r"(?:\s|\\+[nrt])"
@@ -41,14 +43,16 @@ _LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_GAP}++[A-Za-z0-9+/]{{60,76}})*(?:\s*[\
 _KEY_FILE_END = re.compile(rb"-----END [A-Z0-9 ]+-----\s*")
 _BASE64_CHAR, _PADDING = re.compile(r"[A-Za-z0-9+/]"), re.compile(r"={0,2}")
 _SSH_MAGIC = b"openssh-key-v1\0"
+#: More than the parts of any private key format.
+_MOST_PARTS = 16
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 
-def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
-    """Tag and content of each element if the lengths fill ``data`` exactly."""
+def _der_parts(data: bytes | memoryview) -> list[tuple[int, bytes]] | None:
+    """Tag and content of each element if the lengths of a few fill ``data`` exactly."""
     parts, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
+        if at + 2 > len(data) or len(parts) == _MOST_PARTS:
             return None
         tag, size = data[at], data[at + 1]
         at += 2
@@ -65,7 +69,7 @@ def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
-def is_private_key(data: bytes) -> bool:
+def is_private_key(data: bytes | memoryview) -> bool:
     """Whether ``data`` is a DER private key: a version, then key numbers or an algorithm and a key."""
     outer = _der_parts(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
@@ -89,7 +93,7 @@ def _der_size(data: bytes) -> int:
     return content + (int.from_bytes(data[2:content], "big") if n else data[1])
 
 
-def _ssh_size(data: bytes) -> int:
+def _ssh_size(data: bytes | memoryview) -> int:
     """Bytes of the OpenSSH private key at the start of ``data``, by its fields; 0 if it is cut off."""
     at = len(_SSH_MAGIC)
     for _ in range(3):
@@ -103,9 +107,9 @@ def _ssh_size(data: bytes) -> int:
     return at if at <= len(data) else 0
 
 
-def is_ssh_private_key(data: bytes) -> bool:
+def is_ssh_private_key(data: bytes | memoryview) -> bool:
     """Whether ``data`` has the fields of an OpenSSH private key, each with a length that fits."""
-    if not data.startswith(_SSH_MAGIC):
+    if data[:len(_SSH_MAGIC)] != _SSH_MAGIC:
         return False
     at = len(_SSH_MAGIC)
     for _ in range(3):    # cipher, key derivation and its options
@@ -123,49 +127,96 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
-def _encoded(text: str, at: int, size: float) -> tuple[str, int]:
-    """Up to ``size`` base64 characters from ``at`` on, without what breaks their lines, and where they end."""
-    parts = []
-    while size > 0 and (line := _LINE.match(text, at)):
-        part = line[1] if len(line[1]) <= size else line[1][:int(size)]
-        parts.append(part)
-        size -= len(part)
-        at = line.start(1) + len(part)
-    return "".join(parts), at
+class _Base64Run:
+    """Base64 characters that only line breaks, spaces and the like interrupt.
+
+    Keys may start at any of them.  The characters are decoded once for each of the four ways to group them,
+    so the time grows with the run's length, whatever the number of places that look like a key.
+    """
+
+    def __init__(self, text: str, start: int):
+        self.starts, self.before, parts, n = [], [], [], 0    # of each line: its place in the text, characters before it
+        self.end = start
+        while line := _LINE.match(text, self.end):
+            self.starts.append(line.start(1))
+            self.before.append(n)
+            parts.append(line[1])
+            n += len(line[1])
+            self.end = line.end()
+        self.chars = "".join(parts)
+        self.decoded: dict[int, memoryview] = {}
+        self.barren: set[int] = set()    # groupings without a key file
+
+    def place(self, at: int) -> int:
+        """Characters of the run before position ``at`` of the text."""
+        line = bisect_right(self.starts, at) - 1
+        return self.before[line] + at - self.starts[line]
+
+    def data(self, place: int) -> memoryview:
+        """The bytes that the characters from ``place`` on encode."""
+        shift = place % 4
+        if shift not in self.decoded:
+            n = len(self.chars) - shift
+            self.decoded[shift] = memoryview(_decoded(self.chars[shift:shift + n - (n % 4 == 1)]))
+        return self.decoded[shift][(place - shift) // 4 * 3:]
+
+    def after(self, place: int, size: int) -> int:
+        """Where in the text the encoding of ``size`` bytes from ``place`` on ends."""
+        last = place - (-4 * size // 3)
+        line = bisect_left(self.before, last) - 1
+        return self.starts[line] + last - self.before[line]
 
 
 def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the base64 private keys in ``text``, and of encoded files that hold one."""
-    found, done = [], 0
+    found, done, run = [], 0, None
     for m in _BASE64.finditer(text):
         start = m.start()
         if start < done:
             continue
-        head, kind = _decoded(m[0][:20]), None
-        if head[0] == 0x30:
+        head, kind, end = _decoded(m[0][:20]), None, 0
+        key_file = head.startswith(b"-----BEGIN ")
+        if not key_file and head[0] != 0x30 and head != _SSH_MAGIC[:15]:
+            continue
+        if run is None or start >= run.end:
+            run = _Base64Run(text, start)
+        place = run.place(start)
+        data = run.data(place)
+        if key_file and place % 4 not in run.barren:
+            ends = [e.end() for e in _KEY_FILE_END.finditer(data)]
+            inner = _encoded_keys(str(data[:ends[-1]] if ends else data, "latin-1"))
+            kind = inner[0][1] if inner else None
+            end = run.after(place, ends[-1]) if ends else run.end
+            if ends:
+                done = end
+            elif not inner:
+                run.barren.add(place % 4)
+        elif head[0] == 0x30:
             size = _der_size(head)
-            chars, end = _encoded(text, start, -(-4 * size // 3))
-            if size and not _BASE64_CHAR.match(text, end) and is_private_key(_decoded(chars)):
-                kind = 3
-        elif head.startswith((_SSH_MAGIC[:15], b"-----BEGIN ")):
-            chars, end = _encoded(text, start, float("inf"))
-            data = _decoded(chars[:len(chars) // 4 * 4] if len(chars) % 4 == 1 else chars)
-            if head.startswith(b"-"):
-                ends = [e.end() for e in _KEY_FILE_END.finditer(data)]
-                size = ends[-1] if ends else 0
-                inner = _encoded_keys(data[:size or None].decode("latin-1"))
-                kind = inner[0][1] if inner else None
-            elif is_ssh_private_key(data):
-                size, kind = _ssh_size(data), 4
-                end = end if size else _LINES.match(text, start).end()
-            if size:
-                done = end = _encoded(text, start, -(-4 * size // 3))[1]
+            if 0 < size <= len(data) and is_private_key(data[:size]):
+                end = run.after(place, size)
+                kind = None if _BASE64_CHAR.match(text, end) else 3
+        elif is_ssh_private_key(data):
+            size, kind = _ssh_size(data), 4
+            end = run.after(place, size) if size else _LINES.match(text, start).end()
         if kind is not None:
             done = _PADDING.match(text, end).end()
             found.append((start, kind, done))
     return found
 
 
+def _signed_tokens(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the signed tokens in ``text``."""
+    found, at = [], text.find("eyJ")
+    while at >= 0:
+        token = _TOKEN.match(text, at)
+        if token and is_signed_token(token[0]):
+            found.append((at, 5, token.end()))
+        # a later start in the same part fails as this one did
+        at = text.find("eyJ", token.end() if token else _TOKEN_PART.match(text, at).end())
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token is a header that names a signature algorithm."""
     header, payload, signature = text.split(".", 2)
@@ -190,8 +241,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     for m in _HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append((m.start(), 3, m.end()))
-    if "eyJ" in text:
-        found += [(m.start(), 5, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
+    found += _signed_tokens(text)
     return sorted(found)
 
 
