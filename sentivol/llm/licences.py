@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -156,11 +157,12 @@ class LicenceMatcher:
                     dice = 2 * both / (n + size)
                     if n >= shortest and dice >= self.least:
                         found.append((-dice, -n, start, end + 1, name))
-        chosen = []
+        chosen = []    # in order, so only the neighbours of a stretch can overlap it
         for dice, _, start, end, name in sorted(found):
-            if all(end < s or start > e for s, e, _, _ in chosen):
-                chosen.append((start, end, name, -dice))
-        return [(words[s].start(), words[e].end(), name, dice) for s, e, name, dice in sorted(chosen)]
+            at = bisect(chosen, (start,))
+            if (not at or chosen[at - 1][1] < start) and (at == len(chosen) or chosen[at][0] > end):
+                chosen.insert(at, (start, end, name, -dice))
+        return [(words[s].start(), words[e].end(), name, dice) for s, e, name, dice in chosen]
 
 
 def licence_notices(templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST_DICE):
