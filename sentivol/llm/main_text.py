@@ -82,6 +82,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         # tag, boilerplate, skipped, region, and the names of a part that is boilerplate by its names alone
         self.open: list[tuple[str, bool, bool, int, tuple[str, ...]]] = []
+        self.open_tags = Counter()
         self.links = self.regions = 0
         self.start_block()
 
@@ -92,6 +93,11 @@ class _Blocks(HTMLParser):
         boilerplate, _, region, names = self.state()
         self.blocks.append(Block(region, boilerplate, self.open[-1][0] if self.open else "", names))
 
+    def close_from(self, at: int) -> None:
+        """Close the open parts from place ``at`` on."""
+        self.open_tags.subtract(part[0] for part in self.open[at:])
+        del self.open[at:]
+
     def telling_words(self, name: str) -> set[str]:
         """Words of a class or id, without a wrapper's name that it starts with."""
         for wrapper in self.wrappers:
@@ -102,12 +108,14 @@ class _Blocks(HTMLParser):
 
     def leave_head(self, tag: str) -> None:
         """Close a head that the page leaves open before ``tag``."""
+        if not self.open_tags["head"]:
+            return
         if tag == "body":
             at = next((k for k, part in enumerate(self.open) if part[0] == "head"), None)
         else:
             at = len(self.open) - 1 if self.open and self.open[-1][0] == "head" and tag not in _IN_HEAD else None
         if at is not None:
-            del self.open[at:]
+            self.close_from(at)
             self.start_block()
 
     def handle_starttag(self, tag, attrs):
@@ -122,7 +130,7 @@ class _Blocks(HTMLParser):
             self.blocks[-1].n_links += 1
         if tag in _BLOCKS:
             while self.open and self.open[-1][0] in _CLOSED_BY_BLOCK:
-                self.open.pop()
+                self.close_from(-1)
             self.links = 0
         boilerplate, skipped, region, marks = self.state()
         by_names = bool(marks) or not boilerplate
@@ -132,7 +140,7 @@ class _Blocks(HTMLParser):
         if self.wrappers and names:
             names = set().union(*map(self.telling_words, given.split()))
         if tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody":
-            named = self.open and any(t in ("nav", "aside", "footer") for t, *_ in self.open)
+            named = any(self.open_tags[t] for t in ("nav", "aside", "footer"))
             if not region and not named and not names & _COMMENT_NAMES:
                 self.regions += 1
                 region, boilerplate, by_names, marks = self.regions, False, True, ()
@@ -147,23 +155,24 @@ class _Blocks(HTMLParser):
         if not by_names:
             marks = ()
         elif telling:
-            marks += tuple(name for name in given.split() if self.telling_words(name) & telling)
+            marks += tuple(name for name in given.split() if name not in marks and self.telling_words(name) & telling)
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         if tag in _BLOCKS or tag in _SKIPPED or (boilerplate, marks) != self.state()[::3] or hidden:
             self.open.append((tag, boilerplate, skipped or tag in _SKIPPED or hidden, region, marks))
+            self.open_tags[tag] += 1
             self.start_block()
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                self.start_block()
-                break
-        else:
-            if tag in _BLOCKS:
-                self.start_block()
+        if self.open_tags[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self.close_from(at)
+            self.start_block()
+        elif tag in _BLOCKS:
+            self.start_block()
 
     def handle_data(self, data):
         if data.strip():
