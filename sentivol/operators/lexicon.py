@@ -25,36 +25,39 @@ NORMALIZATION_ALPHA = 15.0
 NEGATION_SPAN = 3
 
 
-def _compound(total: Column, matched: Column) -> Column:
-    return F.when(matched, total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA))) \
-        .otherwise(F.lit(0.0))
-
-
-def score_with_map(entries: Column) -> Column:
-    """Compound score from the per-token lexicon entries (null where a token is no word).
+def _contributions(entries: Column) -> Column:
+    """What each token adds to the sum, null where it is no valence word.
 
     ``entries`` is the token array mapped through the lexicon map once, so
     each token is looked up a single time and neighbours are read by index.
     """
     def contribution(e: Column, i: Column) -> Column:
-        v = F.when(e["kind"] == F.lit("valence"), e["valence"])
         negated = F.lit(False)
         for back in range(1, NEGATION_SPAN + 1):
             prev = F.get(entries, i - back)
             negated = negated | F.coalesce(prev["kind"] == F.lit("negation"), F.lit(False))
-        v = F.when(negated, v * F.lit(NEGATION_FACTOR)).otherwise(v)
+        v = F.when(negated, e["valence"] * F.lit(NEGATION_FACTOR)).otherwise(e["valence"])
         before = F.get(entries, i - 1)
         boost = F.when(before["kind"] == F.lit("booster"), F.abs(before["valence"]) * F.signum(v))
-        return v + F.coalesce(boost, F.lit(0.0))
+        # The neighbours matter to valence words only, which are few.
+        return F.when(e["kind"] == F.lit("valence"), v + F.coalesce(boost, F.lit(0.0)))
+
+    return F.transform(entries, contribution)
+
 
-    parts = F.transform(entries, contribution)
-    total = F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-    matched = F.exists(parts, lambda x: x.isNotNull())
-    return _compound(total, matched)
+def add_token_score(df: DataFrame, tokens: str, lexicon: DataFrame, out: str = "vader_score") -> DataFrame:
+    """Add the compound lexicon score of column ``tokens``, the lexicon tokens of a text.
+
+    Entries and sum are columns of their own, as an expression that stands in several places may run several times.
+    """
+    lex = dictionary_lookup(lexicon, "word", ["kind", "valence"])
+    total = F.aggregate(_contributions(F.col("_entries")), F.lit(None).cast("double"),
+                        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x))
+    compound = F.col("_total") / F.sqrt(F.col("_total") * F.col("_total") + F.lit(NORMALIZATION_ALPHA))
+    return (df.withColumn("_entries", F.transform(tokens, lex)).withColumn("_total", total)
+            .withColumn(out, F.coalesce(compound, F.lit(0.0))).drop("_entries", "_total"))
 
 
 def add_lexicon_score(df: DataFrame, text: str, lexicon: DataFrame, out: str = "vader_score") -> DataFrame:
     """Add the compound lexicon score of column ``text``."""
-    lex = dictionary_lookup(lexicon, "word", ["kind", "valence"])
-    entries = F.transform(lexicon_tokens(F.col(text)), lex)
-    return df.withColumn("_entries", entries).withColumn(out, score_with_map(F.col("_entries"))).drop("_entries")
+    return add_token_score(df.withColumn("_tokens", lexicon_tokens(F.col(text))), "_tokens", lexicon, out).drop("_tokens")

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sentivol.functions.text import clean_article
 from sentivol.plans import causality, mentions, panel
@@ -88,3 +89,21 @@ def test_comments_count_for_every_asset_they_mention(spark):
 def test_causality_covers_every_asset(spark, sf_tiny):
     daily = read_table(spark, sf_tiny, "daily_panel")
     assert causality.causality_frame(daily).count() == 2 * daily.select("asset_id").distinct().count()
+
+
+def test_few_tokens_may_begin_a_phrase(spark):
+    assets = spark.createDataFrame([(1, "XBT", "Green Coin"), (2, "LMN", "Lemon")], "asset_id long, symbol string, name string")
+    may_begin = mentions.first_token_test(mentions.asset_phrases(assets))
+    words = spark.createDataFrame([(w,) for w in ("XBT", "LMN", "green", "lemon", "xbt", "Green", "coin", "the")], "w string")
+    got = {kind: {r.w for r in words.filter(may_begin(kind, F.col("w"))).collect()} for kind in ("symbol", "name")}
+    assert got == {"symbol": {"XBT", "LMN"}, "name": {"green", "lemon"}}
+
+
+def test_long_comments_are_searched_from_the_first_token_of_a_phrase(spark):
+    assets = spark.createDataFrame([(1, "XBT", "Green Coin")], "asset_id long, symbol string, name string")
+    lexicon = spark.createDataFrame([("good", "valence", 1.0)], "word string, kind string, valence double")
+    bodies = ["a " * 5000 + "GREEN , coin!", "green", "coin green", "good xbt", "good 'XBT'"]
+    comments = spark.createDataFrame([(i, dt.datetime(2021, 3, 1, 12), b) for i, b in enumerate(bodies)],
+                                     "comment_id long, datetime timestamp, body string")
+    rows = mentions.asset_sentiment_frame(comments, assets, lexicon).collect()
+    assert [(r.asset_id, r.post_count, r.vader_score) for r in rows] == [(1, 2, 0.125)]
